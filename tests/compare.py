@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import glob
 import math
 import os
@@ -10,18 +11,30 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+    """Rows of ``sql`` run in DuckDB over the table set, as plain Python values."""
+    con = _connect(data_dir)
+    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
+
+
+def _connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    return _connect(data_dir).execute(sql).df()
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist"):
@@ -75,7 +88,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def assert_matches_sql(spark_df, data_dir: str, sql: str, tol: float = 1e-6):
-    expected = rows_of(duckdb_frame(data_dir, sql))
+    expected = duckdb_rows(data_dir, sql)
     got = spark_rows(spark_df)
     ok, why = same_rows(got, expected, tol)
     assert ok, why
