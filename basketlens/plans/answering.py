@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators import answers as AN
 from basketlens.operators import routing as RT
@@ -85,3 +86,26 @@ def repair_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = S.select_attempts(read_table(spark, data_dir, "sql_attempts"))
     validity = AN.validate(AN.typed_replies(questions, replies))
     return AN.repair_queue(questions, plan, chosen, validity, replies)
+
+
+def repair_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate/check/repair replayed over the logged attempts and replies,
+    until each question is resolved or its repair budget is spent."""
+    from basketlens.operators.repair import repair_rounds
+
+    questions = load_questions(spark, data_dir)
+    replies = read_table(spark, data_dir, "model_replies")
+    plan = RT.route_plan(RT.normalised_routes(questions, replies))
+    attempts = S.checked(read_table(spark, data_dir, "sql_attempts")).where(F.col("run_id").isNull())
+    typed = AN.typed_replies(questions, replies, latest_only=False)
+    validity = typed.select("question_id", "reply_id", "generated_at", AN.validity(typed).alias("valid"))
+    return repair_rounds(plan, attempts, validity)
+
+
+def fewshot_demo_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Few-shot (question, SQL) pairs from labelled questions whose generated
+    SQL passes the metric."""
+    from basketlens.operators.repair import fewshot_demos
+
+    attempts = S.checked(read_table(spark, data_dir, "sql_attempts"))
+    return fewshot_demos(read_table(spark, data_dir, "eval_labels"), attempts, load_questions(spark, data_dir))
