@@ -38,3 +38,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small table set with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
