@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.text import is_blank, strip_ws
 from basketlens.sources.sales import latest_by
+from basketlens.sources.tables import spread
 
 QUESTION_COLUMNS = ("question_id", "question", "format_hint", "line_id", "received_at")
 
@@ -58,7 +59,7 @@ def parsed_lines(log: DataFrame) -> DataFrame:
 
 def accepted_questions(parsed: DataFrame) -> DataFrame:
     """One row per question id: the earliest accepted line."""
-    ok = parsed.where(F.col("reason").isNull()).select(*QUESTION_COLUMNS)
+    ok = spread(parsed.where(F.col("reason").isNull()).select(*QUESTION_COLUMNS), "question_id")
     return latest_by(ok, ["question_id"], [F.col("received_at").asc(), F.col("line_id").asc()])
 
 

@@ -44,3 +44,15 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     out small).
     """
     return F.broadcast(df) if has_at_most(df, rows) else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into one partition per task slot.
+
+    Meant for tables that are small in bytes but costly per row (regular
+    expressions over question texts): a one-file scan or a shuffle coalesced
+    by size would leave their work on one or two cores.  A later grouping,
+    window or join on the same keys reuses this partitioning, so it adds no
+    shuffle of its own there.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -10,6 +10,7 @@ from basketlens.functions.sqltext import clean_sql, read_tables, static_error, s
 from basketlens.functions.text import strip_ws, tokens
 from basketlens.operators import routing as RT
 from basketlens.operators.chunking import chunk_files
+from basketlens.operators import constraints as C
 from basketlens.operators.constraints import campaigns, question_windows, return_windows
 import brute as B
 
@@ -149,3 +150,61 @@ def test_return_windows(spark):
         ("kb/p.md", "Fish", False, 60, 60),
         ("kb/p.md", "Meat", False, 6, 10),
     ]
+
+
+def test_campaign_hits_short_long_and_repeated_names(spark):
+    # Made-up campaigns: names shorter and longer than the join prefix,
+    # names sharing a prefix, one name inside another, same name twice.
+    cal = spark.createDataFrame(
+        [
+            ("Eid", dt.date(2020, 1, 1), dt.date(2020, 1, 3)),
+            ("Go", dt.date(2020, 2, 1), dt.date(2020, 2, 2)),
+            ("Summer Beverages 1997", dt.date(1997, 6, 1), dt.date(1997, 6, 30)),
+            ("Summer Beverages 1998", dt.date(1998, 6, 1), dt.date(1998, 6, 30)),
+            ("Summer Beverages 1997", dt.date(1997, 5, 1), dt.date(1997, 5, 2)),
+            ("Beverages", dt.date(2001, 1, 1), dt.date(2001, 1, 2)),
+            ("", dt.date(2002, 1, 1), dt.date(2002, 1, 2)),
+        ],
+        "name string, start_date date, end_date date",
+    )
+    texts = {
+        "a": "Revenue during SUMMER beverages 1997?",
+        "b": "eid and summer beverages 1998 and go",
+        "c": "beverages",
+        "d": "g",
+        "e": None,
+        "f": "summer beverages 199",
+        "g": "xxgoxx eidy",
+    }
+    qs = spark.createDataFrame(list(texts.items()), "question_id string, question string")
+    names = [r for r in cal.collect() if r["name"]]
+    got = sorted((r["question_id"], r["name"], r["start_date"]) for r in C.campaign_hits(qs, cal).collect())
+    exp = sorted(
+        {(q, n["name"], n["start_date"]) for q, t in texts.items() if t for n in names if n["name"].lower() in t.lower()}
+    )
+    assert got == exp
+    w = {r["question_id"]: r for r in question_windows(qs, cal).collect()}
+    assert (w["a"]["start_date"], w["a"]["end_date"]) == (dt.date(1997, 5, 1), dt.date(1997, 5, 2))
+    assert w["b"]["start_date"] == dt.date(1998, 6, 1)
+    assert w["c"]["start_date"] == dt.date(2001, 1, 1)
+    assert w["d"]["source"] == "none" and w["e"]["source"] == "none"
+    assert w["f"]["start_date"] == dt.date(2001, 1, 1)
+    assert w["g"]["start_date"] == dt.date(2020, 1, 1)
+
+
+def test_question_windows_match_plain_python(spark, sf001):
+    from basketlens.sources import kb
+    from basketlens.sources.questions import load_questions
+
+    camps = [r for r in campaigns(kb.load_corpus(spark, sf001)).collect() if r["name"]]
+    qs = load_questions(spark, sf001).select("question_id", "question")
+    got = {r["question_id"]: r for r in question_windows(qs, campaigns(kb.load_corpus(spark, sf001))).collect()}
+    for r in qs.collect():
+        t = (r["question"] or "").lower()
+        hits = [c for c in camps if c["name"].lower() in t]
+        if hits:
+            best = min(hits, key=lambda c: (-len(c["name"]), c["start_date"], c["end_date"], c["name"]))
+            assert got[r["question_id"]]["source"] == "campaign"
+            assert (got[r["question_id"]]["start_date"], got[r["question_id"]]["end_date"]) == (best["start_date"], best["end_date"])
+        else:
+            assert got[r["question_id"]]["source"] in ("dates", "none")
