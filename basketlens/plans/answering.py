@@ -9,6 +9,7 @@ from basketlens.operators import answers as AN
 from basketlens.operators import routing as RT
 from basketlens.operators import sqlcheck as S
 from basketlens.plans.documents import materialised_index, retrieve_for_questions
+from basketlens.plans.questions import QUESTIONS_LOAD_SQL
 from basketlens.sources.questions import load_questions
 from basketlens.sources.store import RunFolder
 from basketlens.sources.tables import read_table
@@ -109,3 +110,19 @@ def fewshot_demo_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
     attempts = S.checked(read_table(spark, data_dir, "sql_attempts"))
     return fewshot_demos(read_table(spark, data_dir, "eval_labels"), attempts, load_questions(spark, data_dir))
+
+
+#: Reference SQL (DuckDB dialect) for tests: the clamped confidence of the
+#: latest reply per question.
+CONFIDENCE_CLAMP_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL}),
+r AS (SELECT question_id, raw_confidence FROM (
+        SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY generated_at DESC, reply_id DESC) AS rn FROM model_replies)
+      WHERE rn = 1),
+v AS (SELECT q.question_id, r.question_id IS NOT NULL AS has_reply, TRY_CAST(trim(r.raw_confidence) AS DOUBLE) AS x
+      FROM q LEFT JOIN r USING (question_id))
+SELECT question_id,
+  round(CASE WHEN NOT has_reply THEN 0.0 WHEN x IS NULL THEN 0.5 WHEN isnan(x) THEN 1.0
+             ELSE greatest(0.0, least(1.0, x)) END, 2) AS confidence
+FROM v
+"""

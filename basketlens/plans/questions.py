@@ -102,3 +102,73 @@ def route_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["build_chunks"]
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for tests ------------------------
+
+#: One accepted JSON line per question id, earliest received first.
+QUESTIONS_LOAD_SQL = r"""
+WITH typed AS (
+  SELECT line_id, received_at,
+    CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN j ->> '$.id' END AS question_id,
+    CASE WHEN json_type(j, '$.question') = 'VARCHAR' THEN j ->> '$.question' END AS question,
+    coalesce(CASE WHEN json_type(j, '$.format_hint') = 'VARCHAR' THEN j ->> '$.format_hint' END,
+             CASE WHEN json_type(j, '$.formathint') = 'VARCHAR' THEN j ->> '$.formathint' END, 'str') AS format_hint
+  FROM (SELECT line_id, received_at, raw AS j FROM question_log
+        WHERE NOT regexp_matches(raw, '^\s*$') AND json_valid(raw) AND json_type(raw) = 'OBJECT')
+)
+SELECT question_id, question, format_hint, line_id, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY received_at, line_id) AS rn
+  FROM typed WHERE coalesce(question_id, '') <> '' AND coalesce(question, '') <> '')
+WHERE rn = 1
+"""
+
+#: Keyword hit counts and the keyword route of every question.
+ROUTE_KEYWORDS_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL}), t AS (SELECT question_id, lower(question) AS s FROM q),
+h AS (
+  SELECT question_id,
+    (contains(s, 'policy')::INT + contains(s, 'return')::INT + contains(s, 'definition')::INT
+     + contains(s, 'kpi')::INT + contains(s, 'formula')::INT + contains(s, 'what is')::INT
+     + contains(s, 'explain')::INT + contains(s, 'calendar')::INT) AS doc_hits,
+    (contains(s, 'top')::INT + contains(s, 'total')::INT + contains(s, 'sum')::INT
+     + contains(s, 'count')::INT + contains(s, 'average')::INT + contains(s, 'revenue')::INT
+     + contains(s, 'quantity')::INT + contains(s, 'all-time')::INT + contains(s, 'by revenue')::INT) AS query_hits,
+    (contains(s, 'during')::INT + contains(s, '1997')::INT + contains(s, 'summer')::INT
+     + contains(s, 'winter')::INT + contains(s, 'spring')::INT + contains(s, 'fall')::INT
+     + contains(s, 'june')::INT + contains(s, 'july')::INT + contains(s, 'august')::INT) AS period_hits
+  FROM t)
+SELECT question_id, doc_hits, query_hits, period_hits,
+  CASE WHEN doc_hits > 0 AND query_hits = 0 AND period_hits = 0 THEN 'rag'
+       WHEN query_hits > 0 AND period_hits = 0 THEN 'sql' ELSE 'hybrid' END AS route
+FROM h
+"""
+
+#: The router's label of the earliest reply, else the keyword route.
+ROUTE_NORMALISE_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL}), rk AS ({ROUTE_KEYWORDS_SQL}),
+r AS (SELECT question_id, lower(trim(raw_route)) AS label FROM (
+        SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY generated_at, reply_id) AS rn FROM model_replies)
+      WHERE rn = 1),
+lab AS (SELECT q.question_id,
+          CASE WHEN contains(label, 'rag') AND NOT contains(label, 'hybrid') THEN 'rag'
+               WHEN contains(label, 'sql') AND NOT contains(label, 'hybrid') THEN 'sql'
+               WHEN contains(label, 'hybrid') THEN 'hybrid' END AS m
+        FROM q LEFT JOIN r USING (question_id))
+SELECT question_id, coalesce(m, rk.route) AS route, CASE WHEN m IS NULL THEN 'fallback' ELSE 'model' END AS method
+FROM lab JOIN rk USING (question_id)
+"""
+
+#: Which questions need retrieval and which a data query.
+ROUTE_PLAN_SQL = f"""
+SELECT question_id, route, route IN ('rag', 'hybrid') AS needs_docs, route IN ('sql', 'hybrid') AS needs_sql
+FROM ({ROUTE_NORMALISE_SQL})
+"""
+
+#: Labelled routes against predicted ones.
+ROUTE_ACCURACY_SQL = f"""
+WITH p AS ({ROUTE_NORMALISE_SQL}), c AS (SELECT l.expected_route = p.route AS hit FROM eval_labels l JOIN p USING (question_id))
+SELECT count_if(hit)::BIGINT AS matches, count(*)::BIGINT AS total,
+       CASE WHEN count(*) > 0 THEN floor(100 * count_if(hit) / count(*))::INT END AS percent
+FROM c
+"""
