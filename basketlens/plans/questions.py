@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from basketlens.functions import dates as D
 from basketlens.operators import constraints as C
 from basketlens.operators import routing as RT
-from basketlens.plans.documents import build_chunks, materialised_index, retrieve_for_questions
+from basketlens.plans.documents import KB_LOAD_SQL, build_chunks, materialised_index, retrieve_for_questions
 from basketlens.sources import kb
 from basketlens.sources.questions import accepted_questions, load_questions, parsed_lines, quarantine, read_question_log
 from basketlens.sources.store import RunFolder
+from basketlens.plans.sqleval import _SQL_WS, _sql_strip
 from basketlens.sources.tables import read_table
 
 
@@ -172,3 +173,45 @@ SELECT count_if(hit)::BIGINT AS matches, count(*)::BIGINT AS total,
        CASE WHEN count(*) > 0 THEN floor(100 * count_if(hit) / count(*))::INT END AS percent
 FROM c
 """
+
+#: Every ISO-looking date in each question, left to right.
+DATES_EXPLICIT_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL})
+SELECT question_id, regexp_extract_all(question, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS dates FROM q
+"""
+
+#: Category names each question mentions, sorted.
+EXTRACT_CATEGORIES_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL})
+SELECT q.question_id,
+       coalesce(list_sort(list_distinct(list(c.category_name) FILTER (WHERE c.category_name IS NOT NULL))), []::VARCHAR[]) AS categories
+FROM q LEFT JOIN categories c ON contains(lower(q.question), lower(c.category_name)) GROUP BY q.question_id
+"""
+
+#: KPI names each question mentions, sorted.
+EXTRACT_KPIS_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL})
+SELECT question_id,
+       list_sort(list_filter(['AOV', 'Gross Margin', 'Revenue', 'Quantity', 'Discount'],
+                             lambda k: contains(lower(question), lower(k)))) AS kpis
+FROM q
+"""
+
+#: Common table expressions ``kb`` (current files), ``sec`` (non-blank
+#: sections with their 1-based index) and ``cal`` (parsed calendar sections).
+CAMPAIGN_SECTIONS_CTE = f"""
+kb AS ({KB_LOAD_SQL}),
+parts AS (
+  SELECT path, list_filter(string_split(content, chr(10) || '## '), lambda s: {_sql_strip("s")} <> '') AS secs FROM kb),
+sec AS (SELECT path, unnest(secs) AS section, generate_subscripts(secs, 1) AS i FROM parts),
+cal AS (
+  SELECT DISTINCT
+    {_sql_strip("CASE WHEN i = 1 THEN regexp_replace(split_part(section, chr(10), 1), '^##? ', '') ELSE split_part(section, chr(10), 1) END")} AS name,
+    try_strptime(regexp_extract(section, '(?m)^- Dates: ([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}) to ([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[{_SQL_WS}]*$', 1), '%Y-%m-%d')::DATE AS start_date,
+    try_strptime(regexp_extract(section, '(?m)^- Dates: ([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}) to ([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[{_SQL_WS}]*$', 2), '%Y-%m-%d')::DATE AS end_date,
+    CASE WHEN regexp_matches(section, '- Notes:([^\\n]*)') THEN {_sql_strip("regexp_extract(section, '- Notes:([^\\n]*)', 1)")} END AS notes
+  FROM sec)
+"""
+
+#: Promotion campaigns with their windows.
+CAMPAIGN_CALENDAR_SQL = f"WITH {CAMPAIGN_SECTIONS_CTE} SELECT * FROM cal WHERE start_date IS NOT NULL AND end_date IS NOT NULL"

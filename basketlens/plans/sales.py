@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cubes
 from basketlens.operators.constraints import campaigns
+from basketlens.plans.questions import CAMPAIGN_SECTIONS_CTE
 from basketlens.plans.retail import SALES_BASIS_SQL
 from basketlens.sources import kb
 from basketlens.sources.keyed import KeyedTable
@@ -131,3 +132,20 @@ WHERE rn = 1"""
 
 SALES_CLEAN_LOAD_SQL = SALES_BASIS_SQL + """
 SELECT order_id, product_id, category_id, customer_id, order_ts, unit_price, quantity, discount, rev FROM s"""
+
+#: Revenue, orders, AOV and best category per campaign window.
+CAMPAIGN_KPIS_SQL = SALES_BASIS_SQL + f""",
+{CAMPAIGN_SECTIONS_CTE},
+c AS (SELECT DISTINCT name, start_date, end_date FROM cal WHERE start_date IS NOT NULL AND end_date IS NOT NULL),
+w AS (SELECT c.name, c.start_date, c.end_date, s.* FROM c JOIN s
+      ON s.order_ts BETWEEN c.start_date::TIMESTAMP AND c.end_date::TIMESTAMP),
+t AS (SELECT name, start_date, end_date, sum(rev) AS rev, count(DISTINCT order_id) AS orders FROM w GROUP BY ALL),
+q AS (SELECT name, start_date, end_date, cg.category_name, sum(quantity) AS qty
+      FROM w JOIN categories cg USING (category_id) GROUP BY ALL),
+top AS (SELECT name, start_date, end_date, category_name AS top_category FROM (
+          SELECT *, row_number() OVER (PARTITION BY name, start_date, end_date ORDER BY qty DESC, category_name) AS r FROM q)
+        WHERE r = 1)
+SELECT c.name, c.start_date, c.end_date, round(t.rev, 2)::DOUBLE AS revenue, coalesce(t.orders, 0)::BIGINT AS orders,
+       CASE WHEN coalesce(t.orders, 0) > 0 THEN round(t.rev::DOUBLE / t.orders, 2) END AS aov, top.top_category
+FROM c LEFT JOIN t USING (name, start_date, end_date) LEFT JOIN top USING (name, start_date, end_date)
+"""
