@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.text import normalise_newlines
 from basketlens.sources.sales import latest_by
-from basketlens.sources.tables import read_table
+from basketlens.sources.tables import read_table, spread
 
 CORPUS_COLUMNS = ("path", "file_id", "modified_at", "content")
 
@@ -45,8 +45,10 @@ def ignored_counts(kb_files: DataFrame) -> DataFrame:
 
 def current_files(versions: DataFrame) -> DataFrame:
     """Per path the latest version (by modified_at, then file_id)."""
+    # The per-path shuffle of the dedupe gets one partition per task slot, so
+    # chunking (costly per file) does not run on a size-coalesced few.
     return latest_by(
-        versions.select(*CORPUS_COLUMNS), ["path"], [F.col("modified_at").desc(), F.col("file_id").desc()]
+        spread(versions.select(*CORPUS_COLUMNS), "path"), ["path"], [F.col("modified_at").desc(), F.col("file_id").desc()]
     )
 
 

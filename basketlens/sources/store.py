@@ -41,3 +41,14 @@ class RunFolder:
     def keeper(self):
         """A ``materialise(name, df)`` callback that writes and reads back."""
         return lambda name, df: self.write_read(name, df)
+
+
+def written(df: DataFrame, job: str, table: str) -> DataFrame:
+    """``df`` written once as Parquet under a fresh folder of the session's
+    checkpoint dir and read back.
+
+    Cuts the lineage like ``checkpoint()``, but in a single job: an eager
+    checkpoint of an unpersisted frame computes it once to count and again to
+    write the checkpoint files.
+    """
+    return RunFolder(df.sparkSession, job).write_read(table, df)

@@ -56,3 +56,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     shuffle of its own there.
     """
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` only when ``df`` arrives in fewer partitions than task slots.
+
+    A large table already scans in many splits and is left alone; a small
+    written-and-read-back table (a few files) gets the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= slots else df.repartition(slots, *keys)
