@@ -12,7 +12,7 @@ from basketlens.plans.documents import materialised_index, retrieve_for_question
 from basketlens.plans.questions import QUESTIONS_LOAD_SQL
 from basketlens.sources.questions import load_questions
 from basketlens.sources.store import RunFolder
-from basketlens.sources.tables import read_table
+from basketlens.sources.tables import read_table, spread_small_scan
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +43,19 @@ class AnswerInputs:
     """The shared pieces of the answer jobs for one run."""
 
     def __init__(self, spark: SparkSession, data_dir: str, job: str):
-        self.questions = load_questions(spark, data_dir)
+        # Each piece feeds several joins below: written once, read back.
+        run = RunFolder(spark, job)
+        self.questions = spread_small_scan(run.write_read("questions", load_questions(spark, data_dir)), "question_id")
         self.replies = read_table(spark, data_dir, "model_replies")
         attempts = read_table(spark, data_dir, "sql_attempts")
-        self.plan = RT.route_plan(RT.normalised_routes(self.questions, self.replies))
-        self.chosen = S.select_attempts(attempts)
+        self.plan = run.write_read("plan", RT.route_plan(RT.normalised_routes(self.questions, self.replies)))
+        self.chosen = run.write_read("chosen", S.select_attempts(attempts))
         self.tables = S.tables_read(attempts)
-        self.typed = AN.typed_replies(self.questions, self.replies)
+        self.typed = run.write_read("typed", AN.typed_replies(self.questions, self.replies))
+        # Only questions routed to documents cite chunks: retrieve for those.
         chunks, index = materialised_index(spark, data_dir, job)
-        self.retrieved = retrieve_for_questions(self.questions, chunks, index)
+        needs_docs = self.questions.join(self.plan.where(F.col("needs_docs")).select("question_id"), "question_id", "left_semi")
+        self.retrieved = retrieve_for_questions(needs_docs, chunks, index)
 
     def citations(self) -> DataFrame:
         return AN.citations(self.plan, self.retrieved, self.chosen, self.tables)

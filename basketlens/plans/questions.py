@@ -13,7 +13,7 @@ from basketlens.sources import kb
 from basketlens.sources.questions import accepted_questions, load_questions, parsed_lines, quarantine, read_question_log
 from basketlens.sources.store import RunFolder
 from basketlens.plans.sqleval import _SQL_WS, _sql_strip
-from basketlens.sources.tables import read_table
+from basketlens.sources.tables import read_table, spread_small_scan
 
 
 def questions_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def extract_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates, categories and KPIs of each question and its three retrieved chunks."""
     names = C.category_names(read_table(spark, data_dir, "categories"))
-    questions = load_questions(spark, data_dir)
+    run = RunFolder(spark, "constraints")
+    questions = spread_small_scan(run.write_read("questions", load_questions(spark, data_dir)), "question_id")
     chunks, index = materialised_index(spark, data_dir, "constraints")
     retrieved = retrieve_for_questions(questions, chunks, index)
     return C.merged_constraints(questions, retrieved, chunks, names)
