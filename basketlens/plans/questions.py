@@ -216,3 +216,81 @@ cal AS (
 
 #: Promotion campaigns with their windows.
 CAMPAIGN_CALENDAR_SQL = f"WITH {CAMPAIGN_SECTIONS_CTE} SELECT * FROM cal WHERE start_date IS NOT NULL AND end_date IS NOT NULL"
+
+#: English month names, January to December, as a DuckDB list.
+_SQL_MONTHS = "['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', 'october', 'november', 'december']"
+_SQL_MONTH_ALT = "january|february|march|april|may|june|july|august|september|october|november|december"
+
+
+def _sql_month_number(x: str) -> str:
+    """Two-digit month number of a month-name expression."""
+    return f"lpad(list_position({_SQL_MONTHS}, lower({x}))::VARCHAR, 2, '0')"
+
+
+#: Month-day ranges of each question as date pairs.
+DATES_MONTH_DAY_RANGE_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL}),
+m AS (SELECT question_id,
+        coalesce(nullif(regexp_extract(question, '(?:^|[^\\pL\\pN_])((?:19|20)[0-9]{{2}})(?:[^\\pL\\pN_]|$)', 1), ''), '1997') AS y,
+        regexp_extract_all(question, '(?i)({_SQL_MONTH_ALT})[{_SQL_WS}]+([0-9]{{1,2}})-([0-9]{{1,2}})', 1) AS mo,
+        regexp_extract_all(question, '(?i)({_SQL_MONTH_ALT})[{_SQL_WS}]+([0-9]{{1,2}})-([0-9]{{1,2}})', 2) AS d1,
+        regexp_extract_all(question, '(?i)({_SQL_MONTH_ALT})[{_SQL_WS}]+([0-9]{{1,2}})-([0-9]{{1,2}})', 3) AS d2
+      FROM q)
+SELECT question_id,
+  flatten(list_transform(range(1, len(mo) + 1), lambda i:
+    [y || '-' || {_sql_month_number("mo[i]")} || '-' || lpad(d1[i], 2, '0'), y || '-' || {_sql_month_number("mo[i]")} || '-' || lpad(d2[i], 2, '0')])) AS dates
+FROM m
+"""
+
+
+def _sql_last_day(y: str, m: str) -> str:
+    """Last day of month ``m`` of year ``y`` as two digits (Gregorian leap years)."""
+    return f"""CASE WHEN {m} IN ('01','03','05','07','08','10','12') THEN '31' WHEN {m} IN ('04','06','09','11') THEN '30'
+      WHEN {y}::INT % 4 = 0 AND ({y}::INT % 100 <> 0 OR {y}::INT % 400 = 0) THEN '29' ELSE '28' END"""
+
+
+#: First and last day of each month-year phrase.
+DATES_MONTH_YEAR_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL}),
+m AS (SELECT question_id,
+        regexp_extract_all(question, '(?i)({_SQL_MONTH_ALT})[{_SQL_WS}]+([0-9]{{4}})', 1) AS mo,
+        regexp_extract_all(question, '(?i)({_SQL_MONTH_ALT})[{_SQL_WS}]+([0-9]{{4}})', 2) AS yr
+      FROM q)
+SELECT question_id,
+  flatten(list_transform(range(1, len(mo) + 1), lambda i:
+    [yr[i] || '-' || {_sql_month_number("mo[i]")} || '-01', yr[i] || '-' || {_sql_month_number("mo[i]")} || '-' || {_sql_last_day("yr[i]", _sql_month_number("mo[i]"))}])) AS dates
+FROM m
+"""
+
+_SQL_SEASON_RE = f"(?i)(summer|winter|spring|fall|autumn)[{_SQL_WS}]+(?:.*?[{_SQL_WS}]+)?([0-9]{{4}})"
+#: Season phrases as date pairs.
+DATES_SEASON_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL}),
+m AS (SELECT question_id, contains(lower(question), 'june') AS june, contains(lower(question), 'december') AS dec,
+        regexp_extract_all(question, '{_SQL_SEASON_RE}', 1) AS s, regexp_extract_all(question, '{_SQL_SEASON_RE}', 2) AS yr
+      FROM q)
+SELECT question_id,
+  flatten(list_transform(range(1, len(s) + 1), lambda i:
+    CASE lower(s[i])
+      WHEN 'summer' THEN CASE WHEN june THEN [yr[i] || '-06-01', yr[i] || '-06-30'] ELSE [yr[i] || '-06-01', yr[i] || '-08-31'] END
+      WHEN 'winter' THEN CASE WHEN dec THEN [yr[i] || '-12-01', yr[i] || '-12-31'] ELSE [yr[i] || '-12-01', yr[i] || '-02-28'] END
+      WHEN 'spring' THEN [yr[i] || '-03-01', yr[i] || '-05-31']
+      ELSE [yr[i] || '-09-01', yr[i] || '-11-30'] END)) AS dates
+FROM m
+"""
+
+#: Return-rule lines of the knowledge base.
+_SQL_RULE_RE = f"(?m)^- (.+?)( \\(unopened\\))?: ([0-9]+)(?:–([0-9]+))?[{_SQL_WS}]+days"
+#: Return windows per file, category and unopened flag.
+POLICY_RETURN_DAYS_SQL = f"""
+WITH kb AS ({KB_LOAD_SQL}),
+m AS (SELECT path, regexp_extract_all(content, '{_SQL_RULE_RE}', 1) AS g1, regexp_extract_all(content, '{_SQL_RULE_RE}', 2) AS g2,
+             regexp_extract_all(content, '{_SQL_RULE_RE}', 3) AS g3, regexp_extract_all(content, '{_SQL_RULE_RE}', 4) AS g4 FROM kb),
+r AS (SELECT path, unnest(g1) AS name, unnest(g2) AS u, unnest(g3) AS a, unnest(g4) AS b, generate_subscripts(g1, 1) AS pos FROM m),
+k AS (SELECT path, {_sql_strip("name")} AS category_name, coalesce(u, '') <> '' AS unopened, a::INT AS min_days,
+             coalesce(nullif(b, '')::INT, a::INT) AS max_days, pos FROM r)
+SELECT path, category_name, unopened, min_days, max_days FROM (
+  SELECT *, row_number() OVER (PARTITION BY path, category_name, unopened ORDER BY pos) AS rn
+  FROM k WHERE category_name IN (SELECT category_name FROM categories))
+WHERE rn = 1
+"""
