@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 #: Raw tables of the retail question-answering service.
 SERVICE_TABLES = (
@@ -24,8 +25,21 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One raw table stored as ``<data_dir>/<name>.parquet``.
+
+    The raw timestamps are UTC wall-clock times written without a time zone,
+    which Spark reads as ``timestamp_ntz``; they are cast to ``timestamp``
+    (sessions run in UTC), the type every job and output uses.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if not any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(
+        *[
+            F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
