@@ -263,8 +263,16 @@ FROM m
 """
 
 _SQL_SEASON_RE = f"(?i)(summer|winter|spring|fall|autumn)[{_SQL_WS}]+(?:.*?[{_SQL_WS}]+)?([0-9]{{4}})"
-#: Season phrases as date pairs.
-DATES_SEASON_SQL = f"""
+def _dates_season_sql(repair_winter: bool) -> str:
+    """Season phrases as date pairs; with ``repair_winter`` a winter without
+    'december' ends on the last day of February of the next year."""
+    if repair_winter:
+        ny = "lpad((yr[i]::INT + 1)::VARCHAR, 4, '0')"
+        feb = "'02'"
+        winter_end = f"{ny} || '-02-' || {_sql_last_day(ny, feb)}"
+    else:
+        winter_end = "yr[i] || '-02-28'"
+    return f"""
 WITH q AS ({QUESTIONS_LOAD_SQL}),
 m AS (SELECT question_id, contains(lower(question), 'june') AS june, contains(lower(question), 'december') AS dec,
         regexp_extract_all(question, '{_SQL_SEASON_RE}', 1) AS s, regexp_extract_all(question, '{_SQL_SEASON_RE}', 2) AS yr
@@ -273,12 +281,16 @@ SELECT question_id,
   flatten(list_transform(range(1, len(s) + 1), lambda i:
     CASE lower(s[i])
       WHEN 'summer' THEN CASE WHEN june THEN [yr[i] || '-06-01', yr[i] || '-06-30'] ELSE [yr[i] || '-06-01', yr[i] || '-08-31'] END
-      WHEN 'winter' THEN CASE WHEN dec THEN [yr[i] || '-12-01', yr[i] || '-12-31'] ELSE [yr[i] || '-12-01', yr[i] || '-02-28'] END
+      WHEN 'winter' THEN CASE WHEN dec THEN [yr[i] || '-12-01', yr[i] || '-12-31'] ELSE [yr[i] || '-12-01', {winter_end}] END
       WHEN 'spring' THEN [yr[i] || '-03-01', yr[i] || '-05-31']
       ELSE [yr[i] || '-09-01', yr[i] || '-11-30'] END)) AS dates
 FROM m
 """
 
+
+#: Season phrases as date pairs.
+DATES_SEASON_SQL = _dates_season_sql(False)
+
 #: Return-rule lines of the knowledge base.
 _SQL_RULE_RE = f"(?m)^- (.+?)( \\(unopened\\))?: ([0-9]+)(?:–([0-9]+))?[{_SQL_WS}]+days"
 #: Return windows per file, category and unopened flag.
@@ -294,3 +306,26 @@ SELECT path, category_name, unopened, min_days, max_days FROM (
   FROM k WHERE category_name IN (SELECT category_name FROM categories))
 WHERE rn = 1
 """
+
+#: One window per question: the named campaign (longest name, then earliest
+#: start, end, name), else the span of its own dates with winter repaired.
+QUESTION_WINDOWS_SQL = f"""
+WITH q AS ({QUESTIONS_LOAD_SQL}), {CAMPAIGN_SECTIONS_CTE},
+c AS (SELECT DISTINCT name, start_date, end_date FROM cal
+      WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND name <> ''),
+h AS (SELECT q.question_id, c.name, c.start_date, c.end_date FROM q JOIN c ON contains(lower(q.question), lower(c.name))),
+best AS (SELECT question_id, start_date, end_date FROM (
+           SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY length(name) DESC, start_date, end_date, name) AS r
+           FROM h) WHERE r = 1),
+e AS ({DATES_EXPLICIT_SQL}), mdr AS ({DATES_MONTH_DAY_RANGE_SQL}), my AS ({DATES_MONTH_YEAR_SQL}),
+se AS ({_dates_season_sql(True)}),
+own AS (SELECT question_id,
+          list_filter(list_transform(list_concat(e.dates, mdr.dates, my.dates, se.dates),
+                                     lambda d: try_strptime(d, '%Y-%m-%d')::DATE), lambda d: d IS NOT NULL) AS ds
+        FROM e JOIN mdr USING (question_id) JOIN my USING (question_id) JOIN se USING (question_id))
+SELECT q.question_id,
+  CASE WHEN best.question_id IS NOT NULL THEN best.start_date WHEN len(own.ds) > 0 THEN list_min(own.ds) END AS start_date,
+  CASE WHEN best.question_id IS NOT NULL THEN best.end_date WHEN len(own.ds) > 0 THEN list_max(own.ds) END AS end_date,
+  CASE WHEN best.question_id IS NOT NULL THEN 'campaign' WHEN len(own.ds) > 0 THEN 'dates' ELSE 'none' END AS source
+FROM q LEFT JOIN best USING (question_id) LEFT JOIN own USING (question_id)
+"""
