@@ -45,8 +45,8 @@ dates_season.__doc__ = "Season mentions with a year as date pairs."
 
 def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category names each question mentions."""
-    names = C.category_names(read_table(spark, data_dir, "categories"))
-    return C.extract_categories(load_questions(spark, data_dir), "question_id", "question", names)
+    categories = read_table(spark, data_dir, "categories")
+    return C.extract_categories(load_questions(spark, data_dir), "question_id", "question", categories)
 
 
 def extract_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +56,12 @@ def extract_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates, categories and KPIs of each question and its three retrieved chunks."""
-    names = C.category_names(read_table(spark, data_dir, "categories"))
+    categories = read_table(spark, data_dir, "categories")
     run = RunFolder(spark, "constraints")
     questions = spread_small_scan(run.write_read("questions", load_questions(spark, data_dir)), "question_id")
     chunks, index = materialised_index(spark, data_dir, "constraints")
     retrieved = retrieve_for_questions(questions, chunks, index)
-    return C.merged_constraints(questions, retrieved, chunks, names)
+    return C.merged_constraints(questions, retrieved, chunks, categories)
 
 
 def campaign_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
