@@ -152,7 +152,9 @@ def test_return_windows(spark):
     ]
 
 
-def test_campaign_hits_short_long_and_repeated_names(spark):
+@pytest.mark.parametrize("inline_names", [0, 1000])
+def test_campaign_hits_short_long_and_repeated_names(spark, monkeypatch, inline_names):
+    monkeypatch.setattr(C, "INLINE_NAMES", inline_names)
     # Made-up campaigns: names shorter and longer than the join prefix,
     # names sharing a prefix, one name inside another, same name twice.
     cal = spark.createDataFrame(
@@ -208,3 +210,18 @@ def test_question_windows_match_plain_python(spark, sf001):
             assert (got[r["question_id"]]["start_date"], got[r["question_id"]]["end_date"]) == (best["start_date"], best["end_date"])
         else:
             assert got[r["question_id"]]["source"] in ("dates", "none")
+
+
+@pytest.mark.parametrize("inline_names", [0, 1000])
+def test_category_mentions_both_paths_match_plain_python(spark, sf001, monkeypatch, inline_names):
+    from basketlens.sources.questions import load_questions
+    from basketlens.sources.tables import read_table
+
+    monkeypatch.setattr(C, "INLINE_NAMES", inline_names)
+    cats = read_table(spark, sf001, "categories")
+    names = [r["category_name"] for r in cats.collect()]
+    qs = load_questions(spark, sf001).select("question_id", "question")
+    got = {r["question_id"]: list(r["categories"]) for r in C.category_mentions(qs, "question_id", "question", cats).collect()}
+    for r in qs.collect():
+        exp = sorted({n for n in names if n.lower() in r["question"].lower()})
+        assert got[r["question_id"]] == exp
