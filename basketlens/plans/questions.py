@@ -25,6 +25,11 @@ def questions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.write_read("questions", accepted_questions(parsed))
 
 
+def questions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-blank question-log lines that were rejected, with the reason."""
+    return quarantine(parsed_lines(read_question_log(spark, data_dir)))
+
+
 def _dates_job(rule):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         q = load_questions(spark, data_dir)
@@ -329,3 +334,23 @@ SELECT q.question_id,
   CASE WHEN best.question_id IS NOT NULL THEN 'campaign' WHEN len(own.ds) > 0 THEN 'dates' ELSE 'none' END AS source
 FROM q LEFT JOIN best USING (question_id) LEFT JOIN own USING (question_id)
 """
+
+#: Rejected non-blank question-log lines with their reason.
+QUESTIONS_QUARANTINE_SQL = r"""
+WITH v AS (
+  SELECT line_id, received_at, raw, CASE WHEN json_valid(raw) THEN raw END AS valid_json
+  FROM question_log WHERE NOT regexp_matches(raw, '^\s*$')),
+o AS (SELECT *, coalesce(json_type(valid_json) = 'OBJECT', false) AS obj FROM v),
+j AS (SELECT *, CASE WHEN obj THEN valid_json END AS doc FROM o),
+t AS (
+  SELECT *,
+    CASE WHEN json_type(doc, '$.id') = 'VARCHAR' THEN doc ->> '$.id' END AS qid,
+    CASE WHEN json_type(doc, '$.question') = 'VARCHAR' THEN doc ->> '$.question' END AS question
+  FROM j)
+SELECT line_id, received_at, raw,
+  CASE WHEN NOT obj THEN 'not a json object'
+       WHEN coalesce(qid, '') = '' THEN 'missing id'
+       WHEN coalesce(question, '') = '' THEN 'missing question' END AS reason
+FROM t
+WHERE NOT obj OR coalesce(qid, '') = '' OR coalesce(question, '') = ''
+"""
