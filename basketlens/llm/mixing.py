@@ -125,7 +125,7 @@ def take_words(docs: DataFrame) -> DataFrame:
 def first_words(text: Column, n: Column) -> Column:
     """The beginning of ``text`` up to the end of its ``n``-th word."""
     pattern = F.concat(F.lit(f"^(?:{SPACE}*+{WORD}+){{"), n.cast("string"), F.lit("}+"))
-    return F.regexp_extract(text, pattern, 0)
+    return F.call_function("regexp_extract", text, pattern, F.lit(0))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -211,6 +211,17 @@ def judge(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
     return out.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def keep_good(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
+    """The documents that ``judge`` keeps, unchanged.
+
+    The verdict is applied by exploding an array that is empty for rejected
+    documents.  A plain filter would be moved below the statistics and hold
+    their whole computation again for every threshold.
+    """
+    verdict = F.explode(F.filter(F.array("kept"), lambda kept: kept))
+    return judge(docs, rules).select(*docs.columns, verdict.alias("_kept")).drop("_kept")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base limits and rules learned from the labels."""
     docs = read(spark, data_dir, "documents")

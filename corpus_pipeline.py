@@ -14,14 +14,14 @@ from basketlens.llm.bpe import encode_documents
 from basketlens.llm.common import read, stored
 from basketlens.llm.mixing import mixed_documents
 from basketlens.llm.near_copies import link_copies
-from basketlens.llm.quality_rules import fit_rules, judge
+from basketlens.llm.quality_rules import fit_rules, keep_good
 from basketlens.llm.repeats import remove_repeats
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base limits and the rules learned from the labels."""
     rules = fit_rules(docs, read(spark, sf_dir, "labels"))
-    return judge(docs, rules).where("kept").select(*docs.columns)
+    return keep_good(docs, rules)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
