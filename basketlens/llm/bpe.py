@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: How this kind of tokenizer cuts normalised text into words.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words whose encodings a worker keeps from one batch to the next, and characters encoded at once.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 1_200_000
 BATCH_CHARS = 4_000_000
 
 

@@ -27,8 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Bytes of a repeated string, of its first digit, and offsets that share the second digit.
 LENGTH, DIGIT, OFFSETS = 100, 24, 20
-#: Longer texts are cut into overlapping parts while runs are found.
-PART_BYTES = 8_000_000
+#: Longer texts are cut into overlapping parts while runs are found; shorter ones are taken together.
+PART_BYTES, GROUP_BYTES = 8_000_000, 500_000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -51,12 +51,13 @@ class Runs:
                 s[0] = 1
             self.powers, self.inverse = (np.multiply.accumulate(s) for s in steps)
 
-    def find(self, text: bytes) -> tuple[np.ndarray, ...]:
-        """Per run: its digit's hash, the hash of all its bytes, first start, number of strings, place of the digit."""
-        n = len(text)
+    def find(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Per run: its text's number, its digit's hash, the hash of all its bytes, first start, number of strings, place of the digit."""
+        size = np.array([len(t) for t in texts])
+        begin, n = np.cumsum(size) - size, size.sum()
         self._grow(n + 1)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * self.powers[:n], out=sums[1:])
+        np.cumsum((np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1)) * self.powers[:n], out=sums[1:])
         digit = _mixed((sums[DIGIT:] - sums[:-DIGIT]) * self.inverse[: n - DIGIT + 1])
         # The place in the low bits breaks ties to the left, in every copy of a string alike.
         low = (digit & ~np.uint64(0xFFFFFF)) | np.arange(len(digit), dtype=np.uint64)
@@ -64,30 +65,40 @@ class Runs:
         while have < width:
             step = min(have, width - have)
             low, have = np.minimum(low[:-step], low[step:]), have + step
-        start = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
-        end = np.r_[start[1:], len(low)]
-        place = (low[start] & np.uint64(0xFFFFFF)).astype(np.int64)
+        # Strings that would reach into the next text are left out, which also ends the run before them.
+        counts = size - (LENGTH - 1)
+        at = np.repeat(begin - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        low = low[at]
+        first = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (at[1:] != at[:-1] + 1)])
+        start, end = at[first], at[np.r_[first[1:], len(at)] - 1] + 1
+        place = (low[first] & np.uint64(0xFFFFFF)).astype(np.int64)
         whole = _mixed((sums[end - 1 + LENGTH] - sums[start]) * self.inverse[start])
-        return digit[place].view(np.int64), whole.view(np.int64), start, end - start, place - start
+        text = np.searchsorted(begin, start, side="right") - 1
+        return text, digit[place].view(np.int64), whole.view(np.int64), start - begin[text], end - start, place - start
 
 
 def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     runs = Runs()
+
+    def found(parts: list[tuple]) -> pd.DataFrame:
+        doc, key, offset = (np.array([p[k] for p in parts]) for k in range(3))
+        text, digit, whole, start, n, place = runs.find([p[3] for p in parts])
+        return pd.DataFrame(
+            {"doc": doc[text], "key": key[text], "digit": digit, "whole": whole, "start": start + offset[text], "n": n, "place": place}
+        )
+
     for batch in batches:
-        found, size = [], 0
+        parts, size = [], 0
         for doc, key, text in zip(batch["doc"], batch["key"], batch["text"]):
             text = text.encode()
-            for at in range(0, max(len(text) - LENGTH + 1, 0), PART_BYTES):
-                digit, whole, start, n, place = runs.find(text[at : at + PART_BYTES + LENGTH - 1])
-                found.append(
-                    pd.DataFrame({"doc": doc, "key": key, "digit": digit, "whole": whole, "start": start + at, "n": n, "place": place})
-                )
-                size += len(digit)
-            if size > 100_000:
-                yield pd.concat(found)
-                found, size = [], 0
-        if found:
-            yield pd.concat(found)
+            for at in range(0, len(text) - LENGTH + 1, PART_BYTES):
+                parts.append((doc, key, at, text[at : at + PART_BYTES + LENGTH - 1]))
+                size += len(parts[-1][3])
+            if size > GROUP_BYTES:
+                yield found(parts)
+                parts, size = [], 0
+        if parts:
+            yield found(parts)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -99,6 +110,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = docs.mapInPandas(
         _find_runs, "doc long, key long, digit long, whole long, start int, n int, place int"
     )
+    runs = stored(runs, "repeat_candidates")
     # First pass: digits that occur once drop out.
     again = stored(runs.groupBy("digit").count().where("count > 1").select("digit"), "repeat_digits")
     runs = stored(runs.join(again, "digit"), "repeat_runs")
