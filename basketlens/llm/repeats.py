@@ -3,7 +3,7 @@
 The strings are sorted by most-significant-digit passes that stop at 100
 bytes.  The first digit of a string is the 24-byte piece in it with the
 smallest hash, which neighbouring strings share, so one row stands for a run of them.  Runs
-whose digit occurs once drop out.  The next pass compares 81 bytes, the last
+whose digit occurs once drop out.  The next pass compares 91 bytes, the last
 one all 100; groups that are left are exactly the repeated strings.
 """
 
@@ -19,14 +19,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import read, stored
+from basketlens.llm.common import discard, read, stored
 from basketlens.sources.tables import small_side
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Bytes of a repeated string, of its first digit, and offsets that share the second digit.
-LENGTH, DIGIT, OFFSETS = 100, 24, 20
+LENGTH, DIGIT, OFFSETS = 100, 24, 10
 #: Longer texts are cut into overlapping parts while runs are found; shorter ones are taken together.
 PART_BYTES, GROUP_BYTES = 8_000_000, 500_000
 _FACTOR = 0x9E3779B97F4A7C15
@@ -110,16 +110,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = docs.mapInPandas(
         _find_runs, "doc long, key long, digit long, whole long, start int, n int, place int"
     )
-    runs = stored(runs, "repeat_candidates")
+    found = stored(runs, "repeat_candidates")
     # First pass: digits that occur once drop out.
-    again = stored(runs.groupBy("digit").count().where("count > 1").select("digit"), "repeat_digits")
-    runs = stored(runs.join(again, "digit"), "repeat_runs")
+    again = stored(found.groupBy("digit").count().where("count > 1").select("digit"), "repeat_digits")
+    runs = stored(found.join(again, "digit"), "repeat_runs")
+    discard(found)
     # Equal runs: all strings of the later ones start earlier, in the first one.
     first = runs.groupBy("digit", "whole").agg(F.min(F.struct("doc", "key", "start", "n", "place")).alias("first"), F.count("*").alias("runs"))
     first = stored(first, "repeat_first")
     copied = runs.join(first.where("runs > 1").select("digit", "whole", "first"), ["digit", "whole"])
     copied = copied.where("struct(doc, key, start) <> struct(first.doc, first.key, first.start)")
-    spans = copied.select("doc", "key", "start", (F.col("start") + F.col("n") + (LENGTH - 1)).alias("end"))
+    copied = copied.select("doc", "key", "start", (F.col("start") + F.col("n") + (LENGTH - 1)).alias("end"))
+    copied = stored(copied, "repeat_copied")
+    discard(runs)
     # First runs that share only their digit go on with their bytes.
     several = first.groupBy("digit").count().where("count > 1").select("digit")
     several = first.join(several, "digit").select("first.*").groupBy("doc", "key")
@@ -129,26 +132,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     pieces = pieces.select(
         "doc", "key", "run.*", F.substring("text", F.col("run.start") + 1, F.col("run.n") + (LENGTH - 1)).alias("text")
     )
-    pieces = stored(pieces.dropDuplicates(["doc", "key", "start"]), "repeat_pieces")
-    # Second pass: strings whose offsets to the digit fall in one block share 81 bytes.
+    pieces = pieces.dropDuplicates(["doc", "key", "start"]).repartitionByRange("doc", "key", "start")
+    # Numbered in order, so that the smaller number is the earlier piece.
+    pieces = pieces.sortWithinPartitions("doc", "key", "start").withColumn("piece", F.monotonically_increasing_id())
+    pieces = stored(pieces, "repeat_pieces")
+    discard(first)
+    # Second pass: strings whose offsets to the digit fall in one block share 91 bytes.
     blocks = F.sequence(F.expr(f"greatest(0, place - n + 1) DIV {OFFSETS}"), F.expr(f"place DIV {OFFSETS}"))
     blocks = pieces.withColumn("block", F.explode(blocks.cast("array<int>")))
     shared = F.substring("text", F.col("place") - F.col("block") * OFFSETS + 1, F.lit(LENGTH - OFFSETS + 1))
-    blocks = blocks.withColumn("shared", F.xxhash64("block", shared))
+    blocks = blocks.select("piece", "block", F.xxhash64("block", shared).alias("shared"))
     again = blocks.groupBy("shared").count().where("count > 1").select("shared")
-    blocks = blocks.join(again, "shared")
+    blocks = blocks.join(again, "shared").groupBy("piece").agg(F.collect_set("block").alias("blocks"))
+    blocks = stored(pieces.join(blocks, "piece").select("piece", "n", "place", "text", F.explode("blocks").alias("block")), "repeat_blocks")
     # Last pass: whole strings.
     low = F.greatest(F.lit(0), F.col("place") - F.col("block") * OFFSETS - (OFFSETS - 1))
     high = F.least(F.col("n") - 1, F.col("place") - F.col("block") * OFFSETS)
-    strings = blocks.select("doc", "key", "start", "text", F.explode(F.sequence(low, high)).alias("i"))
+    strings = blocks.select("piece", "text", F.explode(F.sequence(low, high)).alias("i"))
     text = F.substring("text", F.col("i") + 1, F.lit(LENGTH))
     strings = strings.select(
-        "doc", "key", (F.col("start") + F.col("i")).alias("start"), F.xxhash64(text).alias("h"), F.xxhash64(F.lit(1), text).alias("g")
+        F.xxhash64(text).alias("h"), F.xxhash64(F.lit(1), text).alias("g"), (F.col("piece") * 128 + F.col("i")).alias("at")
     )
-    strings = stored(strings, "repeat_strings")
-    first = strings.groupBy("h", "g").agg(F.min(F.struct("doc", "key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = strings.join(first, ["h", "g"]).where("struct(doc, key, start) <> first")
-    return spans.union(later.select("doc", "key", "start", F.col("start") + LENGTH))
+    first = strings.groupBy("h", "g").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = strings.join(stored(first, "repeat_strings"), ["h", "g"]).where("at <> first")
+    later = later.groupBy(F.shiftright("at", 7).alias("piece")).agg(F.collect_set(F.col("at") % 128).alias("places"))
+    later = pieces.select("doc", "key", "start", "piece").join(later, "piece").withColumn("i", F.explode("places"))
+    begin = (F.col("start") + F.col("i")).cast("int")
+    return copied.union(later.select("doc", "key", begin.alias("start"), begin + LENGTH))
 
 
 def _kept(text: bytes, spans) -> tuple[bytes, int]:
