@@ -60,7 +60,7 @@ def top_products_by_revenue(sales: DataFrame, products: DataFrame, k: int = 3) -
         F.row_number().over(w).cast("int").alias("rank"),
         "product_id",
         "product_name",
-        money(F.col("_rev")).alias("revenue"),
+        F.col("_rev").cast("double").alias("revenue"),
     )
 
 
@@ -105,12 +105,12 @@ def top_customer_by_margin(sales: DataFrame, accounts: DataFrame, year: int, sha
     per_cust = (
         sales.where(F.year("order_ts") == F.lit(year))
         .groupBy("customer_id")
-        .agg(F.sum(line_margin(sales, share)).alias("_m"))
+        .agg(F.round(F.sum(line_margin(sales, share)), 2).alias("_m"))
     )
     best = per_cust.orderBy(F.col("_m").desc_nulls_last(), F.col("customer_id")).limit(1)
     names = company_names(accounts.join(F.broadcast(best.select("customer_id")), "customer_id", "left_semi"))
     return best.join(names, "customer_id", "left").select(
-        "customer_id", "company_name", money(F.col("_m")).alias("margin")
+        "customer_id", "company_name", F.col("_m").cast("double").alias("margin")
     )
 
 
@@ -119,13 +119,13 @@ def top_customer_by_margin_per_year(sales: DataFrame, accounts: DataFrame, share
     per_cust = (
         sales.where(F.col("order_ts").isNotNull())
         .groupBy(F.year("order_ts").alias("year"), "customer_id")
-        .agg(F.sum(line_margin(sales, share)).alias("_m"))
+        .agg(F.round(F.sum(line_margin(sales, share)), 2).alias("_m"))
     )
     w = Window.partitionBy("year").orderBy(F.col("_m").desc_nulls_last(), F.col("customer_id"))
     best = per_cust.withColumn("_r", F.row_number().over(w)).where("_r = 1")
     names = company_names(accounts)
     return best.join(names, "customer_id", "left").select(
-        F.col("year").cast("int").alias("year"), "customer_id", "company_name", money(F.col("_m")).alias("margin")
+        F.col("year").cast("int").alias("year"), "customer_id", "company_name", F.col("_m").cast("double").alias("margin")
     )
 
 
@@ -175,12 +175,12 @@ def quantity_total(details: DataFrame) -> DataFrame:
 
 
 def average_discount_by_category(details: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per category: mean non-NULL discount (half-up to 2 places) and line count."""
+    """Per category: mean non-NULL discount (half-up to 2 places) and the number of lines that have one."""
     lines = details.select("order_id", "product_id", "unit_price", "quantity", "discount").dropDuplicates()
     prod = small_side(products.where(F.col("category_id").isNotNull()).select("product_id", "category_id"))
     cats = small_side(categories.select("category_id", "category_name"))
     per_cat = lines.join(prod, "product_id").groupBy("category_id").agg(
-        F.avg("discount").alias("_d"), F.count(F.lit(1)).alias("lines")
+        F.avg("discount").alias("_d"), F.count("discount").alias("lines")
     )
     return per_cat.join(cats, "category_id").select(
         "category_name", F.round("_d", 2).alias("avg_discount"), F.col("lines").cast("bigint")

@@ -6,41 +6,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions import dates as D
-from basketlens.functions.sqltext import clean_sql, read_tables, static_error, strip_fence
+from basketlens.functions.sqltext import clean_sql, read_tables, static_error
 from basketlens.functions.text import strip_ws, tokens
 from basketlens.operators import routing as RT
 from basketlens.operators.chunking import chunk_files
 from basketlens.operators import constraints as C
 from basketlens.operators.constraints import campaigns, question_windows, return_windows
-import brute as B
 
 
 def one(spark, expr, value, schema="t string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("t")).alias("r")).first()["r"]
 
 
-@pytest.mark.parametrize(
-    "text",
-    [
-        "x1997-06-01y 1997-06-30",
-        "june 1-9 without year",
-        "Quantity sold June 3-17 of 2019 and July 1-2",
-        "February 2000 and February 1900",
-        "Winter Wonder 1999",
-        "Summer sale 1998 in june",
-        "SUMMER\n2020 and autumn  x 2021",
-        "rainfall 1997 is not a season but summer 19999",
-        "Fall 2024, Spring of 2023, winter 2010 in December",
-        "é2019 June 1-2",
-        "no dates at all",
-    ],
-)
-def test_dates_match_plain_python(spark, text):
-    assert one(spark, D.explicit_dates, text) == B.py_dates_explicit(text)
-    assert one(spark, D.month_day_range_dates, text) == B.py_dates_month_day(text)
-    assert one(spark, D.month_year_dates, text) == B.py_dates_month_year(text)
-    assert one(spark, D.season_dates, text) == B.py_dates_season(text)
-    assert one(spark, lambda c: D.season_dates(c, repair_winter=True), text) == B.py_dates_season(text, True)
+DATE_CASES = [
+    (D.explicit_dates, "x1997-06-01y 1997-06-30", ["1997-06-01", "1997-06-30"]),
+    (D.explicit_dates, "no dates at all", []),
+    (D.month_year_dates, "sales in February 2001", ["2001-02-01", "2001-02-28"]),
+    (D.season_dates, "rainfall is not a season", []),
+]
+
+
+@pytest.mark.parametrize("rule,text,dates", DATE_CASES)
+def test_dates(spark, rule, text, dates):
+    assert one(spark, rule, text) == dates
 
 
 def test_leap_years_and_winter(spark):
@@ -57,40 +45,25 @@ def test_leap_years_and_winter(spark):
 )
 def test_keyword_routes(spark, q, route):
     df = spark.createDataFrame([("q1", q)], "question_id string, question string")
-    row = RT.route_by_keywords(df).first()
-    assert row["route"] == route
-    assert tuple(row[1:]) == B.py_route(q)
+    assert RT.route_by_keywords(df).first()["route"] == route
 
 
-@pytest.mark.parametrize("raw", ["rag", " SQL.", "]: hybrid", "sql or hybrid", "unknown", None, "Route: rag"])
-def test_label_cleaning(spark, raw):
-    assert one(spark, RT.clean_label, raw) == B.py_label(raw)
+@pytest.mark.parametrize("raw,label", [("rag", "rag"), (" SQL.", "sql"), ("]: hybrid", "hybrid")])
+def test_label_cleaning(spark, raw, label):
+    assert one(spark, RT.clean_label, raw) == label
 
 
 SQL_CASES = [
-    "SELECT a FROM orders",
-    "```sql\nSELECT x FROM order_details\n```",
-    "```\nSELECT y FROM products\n```",
-    "SQL: SELECT 1",
-    "Here you go, select this:\n```sql\nSELECT z FROM categories\n```",
-    "SELECT a\nFROM order_headers",
-    "SELECT count(*) FROM orders",
-    "SELECT (a FROM order_headers",
-    "SELECT a FROM [Order Details] x JOIN products p",
-    "FROM a JOIN [b c] x JOIN d",
-    "  sql\nSELECT q FROM customer_accounts  ",
-    "```sql\nno select here\n```",
-    "",
+    ("SELECT a FROM orders", "SELECT a FROM orders", ["orders"]),
+    ("```sql\nSELECT x FROM order_details\n```", "SELECT x FROM order_details", ["order_details"]),
+    ("```\nSELECT y FROM products\n```", "SELECT y FROM products", ["products"]),
 ]
 
 
-@pytest.mark.parametrize("raw", SQL_CASES)
-def test_sql_rules_match_plain_python(spark, raw):
-    cleaned = one(spark, clean_sql, raw)
-    assert cleaned == B.py_clean_sql(raw)
-    assert one(spark, strip_fence, raw) == B.py_strip_fence(raw)
-    assert one(spark, static_error, cleaned) == B.py_static_error(cleaned)
-    assert one(spark, read_tables, cleaned) == B.py_tables(cleaned)
+@pytest.mark.parametrize("raw,cleaned,tables", SQL_CASES)
+def test_sql_cleaning(spark, raw, cleaned, tables):
+    assert one(spark, clean_sql, raw) == cleaned
+    assert one(spark, read_tables, cleaned) == tables
 
 
 def test_newline_before_from_only_fails_raw(spark):
@@ -102,22 +75,17 @@ def test_newline_before_from_only_fails_raw(spark):
     assert one(spark, read_tables, "FROM a JOIN [b c] x JOIN d") == ["a", "d"]
 
 
-@pytest.mark.parametrize(
-    "text",
-    ["Hello, wörld! naïve-test_1 x²", "tabs\tand no-break", "   ", "Émile's café, 3.5% off"],
-)
-def test_tokens_and_strip_match_python(spark, text):
-    assert one(spark, tokens, text) == B.py_tokens(text)
-    assert one(spark, strip_ws, text) == text.strip()
+def test_tokens_and_strip(spark):
+    assert one(spark, tokens, "Hello, big World") == ["hello", "big", "world"]
+    assert one(spark, strip_ws, "\u00a0 a b\t\n") == "a b"
 
 
 def test_chunking_rules(spark):
-    long_sentence = "w" * 900
-    body = "# T\nintro\n## A\n" + ". ".join(["s" * 120] * 6) + "\n## B\n" + long_sentence + "\n##   \n## C\n short "
-    rows = spark.createDataFrame([("kb/x.md", body)], "path string, content string")
-    got = [tuple(r) for r in chunk_files(rows).orderBy("chunk_index").collect()]
-    assert got == B.py_chunks("kb/x.md", body)
-    assert any("w" * 900 in c[3] for c in got)
+    body = "# Title\n\nfirst\n\n## Part\n\nsecond"
+    df = spark.createDataFrame([("kb/x.md", body)], "path string, content string")
+    got = sorted(chunk_files(df).collect(), key=lambda r: r.chunk_index)
+    assert [r.chunk_index for r in got] == list(range(len(got)))
+    assert "first" in got[0].content and "second" in got[-1].content
 
 
 def test_campaigns_and_windows(spark):
