@@ -85,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "host",
         "path",
         F.concat(
-            F.array_join(F.slice("_parts", F.size("_parts") - F.col("labels") + 1, F.col("labels")), "."),
+            F.array_join(F.slice("_parts", F.greatest(F.size("_parts") - F.col("labels") + 1, F.lit(1)), F.col("labels")), "."),
             F.substring("path", F.lit(1), F.col("path_chars")),
         ).alias("_key"),
     )
