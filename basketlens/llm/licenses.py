@@ -136,6 +136,7 @@ def train(ordinary: list[str], seed: int = 7) -> LicenceModel:
                 x[i, column[g]] = 1
         y[i, rows[r][1]] = 1
     fit = np.arange(len(rows)) % 5 != 0
+    x_fit, y_fit, x_held, y_held = x[fit], y[fit], x[~fit], y[~fit]
     w, b = np.zeros((len(vocabulary), len(names)), np.float32), np.zeros(len(names), np.float32)
 
     def probability(x):
@@ -145,11 +146,11 @@ def train(ordinary: list[str], seed: int = 7) -> LicenceModel:
 
     step = 4.0
     for _ in range(400):
-        error = (probability(x[fit]) - y[fit]) / fit.sum()
-        w -= step * (x[fit].T @ error)
+        error = (probability(x_fit) - y_fit) / len(x_fit)
+        w -= step * (x_fit.T @ error)
         b -= step * error.sum(0)
         w = np.sign(w) * np.maximum(np.abs(w) - step * 2e-5, 0)
-    p, held_unknown = probability(x[~fit]), y[~fit, -1] == 1
+    p, held_unknown = probability(x_held), y_held[:, -1] == 1
     wrong = p[held_unknown, :-1].max(1, initial=0)
     least = float(np.clip(max(0.5, wrong.max(initial=0) + 0.02), 0.5, 0.9))
     used = np.flatnonzero(np.abs(w).max(1) > 0)
@@ -255,7 +256,11 @@ def ordinary_paragraphs(docs: DataFrame, rows: int = FIT_PARAGRAPHS) -> list[str
     picked = docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id", "text")).limit(rows).select(line)
     lines = [r.line for r in picked.where(F.length("line").between(1, 5_000)).collect()]
     notices = [word_groups(n) for ns in NOTICES.values() for n in ns]
-    return [x for x in lines if all(len(word_groups(x) & n) < CONFIRM_SHARE * len(n) for n in notices)][:rows]
+
+    def is_ordinary(groups: set[str]) -> bool:
+        return all(len(groups & n) < CONFIRM_SHARE * len(n) for n in notices)
+
+    return [x for x in lines if is_ordinary(word_groups(x))][:rows]
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
