@@ -21,7 +21,7 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
 #: Documents in one sorted range of a source, about.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def source_targets(sources: DataFrame, total_share: float = TOTAL_SHARE, weights=WEIGHTS) -> DataFrame:
