@@ -241,8 +241,9 @@ def _grouped(w: Column) -> Column:
 
     def groups(h: Column) -> Column:
         def of(n: int) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(h) - (n - 1), F.lit(1)))
-            return F.transform(starts, lambda i: F.xxhash64(F.slice(h, i, n)))
+            # Items are read by place: slice() copies the whole array each time.  Hashing skips the
+            # NULLs behind the end, so groups cut off there repeat shorter ones.
+            return F.transform(h, lambda x, i: F.xxhash64(F.array(x, *[F.get(h, i + k) for k in range(1, n)])))
 
         return F.when(F.size(h) > 0, F.concat(of(1), of(2), of(3)))
 
