@@ -80,7 +80,9 @@ def output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions and answered questions of the batch."""
-    return AN.batch_summary(AnswerInputs(spark, data_dir, "batch_summary").output_rows())
+    answers = AN.format_answers(_typed(spark, data_dir)).withColumnRenamed("answer", "final_answer")
+    questions = load_questions(spark, data_dir).select("question_id")
+    return AN.batch_summary(questions.join(answers, "question_id", "left"))
 
 
 def repair_queue(spark: SparkSession, data_dir: str) -> DataFrame:

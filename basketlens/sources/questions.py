@@ -33,11 +33,22 @@ def _string_field(v: Column, field: str) -> Column:
     return F.when(_field_type(v, field) == F.lit("STRING"), F.try_variant_get(v, f"$.{field}", "string"))
 
 
+def one_object(raw: Column) -> Column:
+    """The JSON object that makes up the whole text, else NULL.
+
+    Spark's parser stops after the first value.  So the text is parsed as the
+    first of two array elements; the second must be the mark put behind it.
+    """
+    mark = F.md5(raw)
+    both = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(both, "$[1]", "string") == mark
+    return F.when(strip_ws(raw).startswith("{") & alone, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def parsed_lines(log: DataFrame) -> DataFrame:
     """Non-blank lines with their parse result: accepted fields or a reason."""
     lines = log.where(~is_blank(F.col("raw")))
-    text = strip_ws(F.col("raw"))
-    v = F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(F.col("raw")))
+    v = one_object(F.col("raw"))
     qid = _string_field(v, "id")
     question = _string_field(v, "question")
     hint = F.coalesce(_string_field(v, "format_hint"), _string_field(v, "formathint"), F.lit("str"))
