@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.sources.sales import distinct_lines, in_window, order_time
+from basketlens.functions.text import strip_ws
+from basketlens.sources.sales import in_window, order_time
 from basketlens.sources.tables import small_side
 
 
@@ -207,23 +208,48 @@ def sanity_counts(headers: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "money",
-    "revenue_total",
-    "revenue_in_window",
-    "revenue_category_window",
-    "top_products_by_revenue",
-    "top_category_by_quantity",
-    "average_order_value",
-    "top_customer_by_margin",
-    "top_customer_by_margin_per_year",
-    "product_costs",
-    "gross_margin_total",
-    "orders_in_window",
-    "products_of_category",
-    "quantity_total",
-    "average_discount_by_category",
-    "zero_discount_product_names",
-    "sanity_counts",
-    "distinct_lines",
-]
+def order_products(sales: DataFrame) -> DataFrame:
+    """The products of every order, each once; lines without units do not count."""
+    return sales.where("quantity > 0").select("order_id", "product_id").distinct()
+
+
+def bought_together(held: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their order counts and lift.
+
+    ``held`` has one row per order and product.  An order pairs only its own few
+    products, and pairs are counted before the shuffle.  A lift above 1 means that
+    the two are bought together more often than by chance.
+    """
+    pairs = (
+        held.select("order_id", F.col("product_id").alias("product_a"))
+        .join(held.select("order_id", F.col("product_id").alias("product_b")), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders_both"))
+    )
+    per_product = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    for side in ("a", "b"):
+        counts = per_product.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+        pairs = pairs.join(counts, f"product_{side}")
+    everything = held.agg(F.countDistinct("order_id").alias("_n"))
+    lift = F.col("orders_both") * F.col("_n").cast("double") / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.crossJoin(F.broadcast(everything)).select(
+        "product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift")
+    )
+
+
+def load_counts(lines: DataFrame) -> DataFrame:
+    """One row: lines without a header, and lines and orders without a readable date."""
+    undated = F.col("has_header") & F.col("order_ts").isNull()
+    return lines.agg(
+        F.count_if(~F.col("has_header")).alias("orphan_lines"),
+        F.count_if(undated).alias("undated_lines"),
+        F.countDistinct(F.when(undated, F.col("order_id"))).alias("undated_orders"),
+    )
+
+
+def current_accounts(accounts: DataFrame) -> DataFrame:
+    """One account per customer_id, with the white space around company names removed."""
+    return accounts.dropDuplicates(["customer_id"]).select(
+        "customer_id", strip_ws(F.col("company_name")).alias("company_name"), "contact_name", "country", "created_at"
+    )

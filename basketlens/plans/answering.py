@@ -85,6 +85,12 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.batch_summary(questions.join(answers, "question_id", "left"))
 
 
+def answer_reuse_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal questions, so that the model answers each of them only once."""
+    questions = RunFolder(spark, "answer_reuse_plan").write_read("questions", load_questions(spark, data_dir))
+    return AN.reuse_plan(questions)
+
+
 def repair_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions whose SQL or answer still needs a repair step."""
     questions = load_questions(spark, data_dir)
@@ -118,6 +124,14 @@ def fewshot_demo_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return fewshot_demos(read_table(spark, data_dir, "eval_labels"), attempts, load_questions(spark, data_dir))
 
 
+ANSWER_REUSE_PLAN_SQL = rf"""
+WITH q AS ({QUESTIONS_LOAD_SQL}),
+k AS (SELECT *, lower(trim(regexp_replace(question, '[\s\p{{Z}}]+', ' ', 'g'))) AS a,
+                lower(trim(regexp_replace(format_hint, '[\s\p{{Z}}]+', ' ', 'g'))) AS b FROM q)
+SELECT question_id, first_value(question_id) OVER (PARTITION BY a, b ORDER BY received_at, line_id) AS ask_id,
+       count(*) OVER (PARTITION BY a, b) AS questions
+FROM k"""
+
 #: Reference SQL (DuckDB dialect) for tests: the clamped confidence of the
 #: latest reply per question.
 CONFIDENCE_CLAMP_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import cubes
+from basketlens.operators import cubes, retail
 from basketlens.operators.constraints import campaigns
 from basketlens.plans.questions import CAMPAIGN_SECTIONS_CTE
 from basketlens.plans.retail import SALES_BASIS_SQL
@@ -40,17 +40,32 @@ def sales_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = run.write("lines", tagged, partition_by=["kind", "order_year"])
     written = spark.read.parquet(path)
-    counts = written.groupBy().agg(
-        F.sum((F.col("kind") == "orphan").cast("long")).alias("orphan_lines"),
-        F.sum(((F.col("kind") == "sale") & F.col("order_ts").isNull()).cast("long")).alias("undated_lines"),
-        F.countDistinct(F.when((F.col("kind") == "sale") & F.col("order_ts").isNull(), F.col("order_id"))).alias(
-            "undated_orders"
-        ),
-    )
-    run.write("load_counts", counts)
+    run.write("load_counts", retail.load_counts(written.withColumn("has_header", F.col("kind") == "sale")))
     return written.where(F.col("kind") == "sale").select(*SALES_COLUMNS)
 
 
+def sales_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cleaned fact table leaves out or cannot date, in one row."""
+    lines = sales_lines(
+        read_table(spark, data_dir, "order_headers"),
+        read_table(spark, data_dir, "order_details"),
+        read_table(spark, data_dir, "products"),
+        keep_orphans=True,
+    )
+    return retail.load_counts(lines)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers buy in the same order, to plan bundles and promotions."""
+    held = retail.order_products(load_sales(spark, data_dir))
+    return retail.bought_together(RunFolder(spark, "products_bought_together").write_read("order_products", held))
+
+
+def customer_accounts_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One account per customer with a printable company name."""
+    return retail.current_accounts(read_table(spark, data_dir, "customer_accounts"))
+
+
 def order_headers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge header deliveries, batched by ingestion year, into a keyed table.
 
@@ -133,6 +148,29 @@ WHERE rn = 1"""
 SALES_CLEAN_LOAD_SQL = SALES_BASIS_SQL + """
 SELECT order_id, product_id, category_id, customer_id, order_ts, unit_price, quantity, discount, rev FROM s"""
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = SALES_BASIS_SQL + """,
+held AS (SELECT DISTINCT order_id, product_id FROM s WHERE quantity > 0),
+c AS (SELECT product_id, count(*) AS orders FROM held GROUP BY 1),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+      FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_both, ca.orders AS orders_a, cb.orders AS orders_b,
+       orders_both::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (ca.orders * cb.orders) AS lift
+FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b"""
+
+SALES_LOAD_COUNTS_SQL = """
+WITH h AS (SELECT order_id, arg_max(coalesce(trim(order_date), ''), ingested_at) AS d FROM order_headers GROUP BY 1),
+l AS (SELECT o.order_id, h.order_id IS NOT NULL AS headed,
+             coalesce(try_strptime(d, '%Y-%m-%d %H:%M:%S'), try_strptime(d, '%Y-%m-%d')) AS t
+      FROM (SELECT DISTINCT order_id, product_id, unit_price, quantity, discount FROM order_details) o LEFT JOIN h USING (order_id))
+SELECT count(*) FILTER (NOT headed) AS orphan_lines, count(*) FILTER (headed AND t IS NULL) AS undated_lines,
+       count(DISTINCT order_id) FILTER (headed AND t IS NULL) AS undated_orders
+FROM l"""
+
+CUSTOMER_ACCOUNTS_CURRENT_SQL = r"""
+SELECT DISTINCT ON (customer_id) customer_id,
+       regexp_replace(company_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS company_name, contact_name, country, created_at
+FROM customer_accounts"""
+
 #: Revenue, orders, AOV and best category per campaign window.
 CAMPAIGN_KPIS_SQL = SALES_BASIS_SQL + f""",
 {CAMPAIGN_SECTIONS_CTE},
