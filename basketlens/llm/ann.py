@@ -136,7 +136,7 @@ def _score_shelf(k: int):
             visited &= ids != own[:, None]
             if len(ids) > 4 * k:  # scores below the k-th best of a query cannot be among its best
                 low = np.where(visited, score, -np.inf)
-                least = -np.partition(-low, k, axis=1)[:, k - 1 : k]
+                least = -np.partition(-low, k - 1, axis=1)[:, k - 1 : k]
                 visited &= score >= least
             q, v = np.nonzero(visited)
             found = own[q], ids[v], score[q, v]

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +144,22 @@ def test_nearest_vectors_recall(spark):
     assert len(got) == 120 and hits >= 108
 
 
+def test_a_large_shelf_gives_every_query_its_k_best(monkeypatch):
+    def partition(a, kth, axis):
+        """Only the place ``kth`` is sure to be in order; how the others lie depends on the processor."""
+        a = np.sort(a, axis=axis)
+        return np.concatenate([a[:, :kth][:, ::-1], a[:, kth:]], axis=1)
+
+    monkeypatch.setattr(np, "partition", partition)
+    k, x = 20, np.random.default_rng(4).normal(size=(400, 8))
+    vectors = pd.DataFrame({"vec_id": range(400), "embedding": list(x), "code": 0})
+    queries = vectors[["vec_id", "embedding"]].assign(codes=[[0]] * 400)
+    got = ann._score_shelf(k)(vectors, queries).groupby("query_id")["vec_id"].apply(list)
+    score = x @ x.T
+    np.fill_diagonal(score, -np.inf)
+    assert got.to_dict() == {i: np.argsort(-score[i])[:k].tolist() for i in range(400)}
+
+
 def test_licence_notices(spark):
     ordinary = [text(12) for _ in range(300)]
     model = licenses.train(ordinary)
