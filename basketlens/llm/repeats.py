@@ -94,9 +94,10 @@ def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for at in range(0, len(text) - LENGTH + 1, PART_BYTES):
                 parts.append((doc, key, at, text[at : at + PART_BYTES + LENGTH - 1]))
                 size += len(parts[-1][3])
-            if size > GROUP_BYTES:
-                yield found(parts)
-                parts, size = [], 0
+                # Within the loop over parts: a digit's place in what is taken together has 24 bits.
+                if size > GROUP_BYTES:
+                    yield found(parts)
+                    parts, size = [], 0
         if parts:
             yield found(parts)
 

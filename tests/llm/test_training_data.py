@@ -57,6 +57,17 @@ def test_repeats_equal_brute_force(spark, docs):
     assert got == expected and got[5][1] > 0
 
 
+def test_parts_of_a_long_text_stay_within_the_place_limit(monkeypatch):
+    sizes, find = [], repeats.Runs.find
+    monkeypatch.setattr(repeats, "PART_BYTES", 1_000)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 500)
+    monkeypatch.setattr(repeats.Runs, "find", lambda self, texts: sizes.append(sum(map(len, texts))) or find(self, texts))
+    batch = pd.DataFrame({"doc": [1, 2], "key": [0, 0], "text": [text(3_000), text(20)]})
+    runs = pd.concat(repeats._find_runs(iter([batch])))
+    assert max(sizes) <= 500 + 1_000 + repeats.LENGTH - 1
+    assert runs["n"].sum() == sum(max(0, len(t) - repeats.LENGTH + 1) for t in batch["text"])
+
+
 def test_mixing_meets_every_target(spark, docs):
     rows = mixing.take_words(docs).collect()
     for source in {r.source for r in rows}:
