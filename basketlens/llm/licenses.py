@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,8 +82,6 @@ NEAR_MISSES = (
     "All seats are reserved for guests.", "The work is in the public eye.", "Version 3 of the report was released.",
     "The software is distributed on a disk.", "A common attribution error in the general press.", "Redistribution of income and its use.",
 )
-#: Every known wording holds one of these; a paragraph without any is no notice and is not scored.
-KEY_TERMS = ("licens", "reserved", "public domain", "permission", "redistribut", "gpl", "mpl")
 UNKNOWN = "unknown"
 #: Ordinary paragraphs taken from the corpus for training, at most.
 FIT_PARAGRAPHS = 3_000
@@ -93,12 +91,16 @@ CONFIRM_SHARE = 0.5
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Weights per word group and family, an intercept per family, and the least probability of a known family."""
+    """Weights per word group and family, an intercept per family, and the least probability of a known family.
+
+    A paragraph without any word of ``cues`` cannot be confirmed for any family.
+    """
 
     families: tuple[str, ...]
     weights: dict[str, tuple[float, ...]]
     intercept: tuple[float, ...]
     least: float
+    cues: tuple[str, ...]
 
 
 def word_groups(text: str) -> set[str]:
@@ -106,6 +108,22 @@ def word_groups(text: str) -> set[str]:
     return {" ".join(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)}
 
 
+def cue_words(groups: set[str], ordinary: list[str]) -> set[str]:
+    """Words of which every paragraph that resembles a known notice holds at least one.
+
+    To be confirmed, a paragraph must hold ``CONFIRM_SHARE`` of a notice's word
+    ``groups``.  So for each notice words are taken, those rare in ordinary
+    paragraphs first, until the groups without any of them fall short of that share.
+    """
+    seen = Counter(w for p in ordinary for w in set(re.findall(r"[a-z0-9]+", p.lower())))
+    cues: set[str] = set()
+    for known in sorted((word_groups(n) & groups for ns in NOTICES.values() for n in ns), key=len):
+        while known and len(rest := [g.split() for g in known if cues.isdisjoint(g.split())]) >= CONFIRM_SHARE * len(known):
+            held = Counter(w for g in rest for w in set(g))
+            cues.add(min(sorted(held), key=lambda w: (seen[w] + 1) / held[w]))
+    return cues
+
+
 def train(ordinary: list[str], seed: int = 7) -> LicenceModel:
     """Fit the softmax regression and calibrate ``least`` on held-out paragraphs.
 
@@ -154,9 +172,8 @@ def train(ordinary: list[str], seed: int = 7) -> LicenceModel:
     wrong = p[held_unknown, :-1].max(1, initial=0)
     least = float(np.clip(max(0.5, wrong.max(initial=0) + 0.02), 0.5, 0.9))
     used = np.flatnonzero(np.abs(w).max(1) > 0)
-    return LicenceModel(
-        names, {vocabulary[j]: tuple(map(float, w[j])) for j in used}, tuple(map(float, b)), least
-    )
+    weights = {vocabulary[j]: tuple(map(float, w[j])) for j in used}
+    return LicenceModel(names, weights, tuple(map(float, b)), least, tuple(sorted(cue_words(set(weights), ordinary))))
 
 
 def _constant(value, schema: str) -> Column:
@@ -215,13 +232,13 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     def is_sure(p: Column) -> Column:
         return (p["family"] != UNKNOWN) & (p["probability"] >= model.least) & (p["similarity"] >= CONFIRM_SHARE)
 
-    def has_term(text: Column) -> Column:
-        return reduce(Column.__or__, [F.contains(text, F.lit(c)) for c in KEY_TERMS])
+    def has_cue(text: Column) -> Column:
+        return text.rlike(f"(?<![a-z0-9])(?:{'|'.join(model.cues)})(?![a-z0-9])")
 
     lower = F.lower(F.coalesce("text", F.lit("")))
     lines = F.transform(F.split(lower, "\n"), lambda t, i: F.struct((i + 1).alias("paragraph"), t.alias("text")))
     none = F.array().cast("array<struct<paragraph int, text string>>")
-    out = docs.withColumn("_found", F.when(has_term(lower), F.filter(lines, lambda p: has_term(p["text"]))).otherwise(none))
+    out = docs.withColumn("_found", F.when(has_cue(lower), F.filter(lines, lambda p: has_cue(p["text"]))).otherwise(none))
     hits = F.transform("_found", lambda p: F.struct(p["paragraph"].alias("paragraph"), found(p["text"]).alias("hits")))
     out = out.withColumn("_found", F.filter(hits, lambda p: F.size(p["hits"]) > 0))
     scored = F.transform(

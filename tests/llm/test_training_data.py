@@ -174,7 +174,12 @@ def test_a_large_shelf_gives_every_query_its_k_best(monkeypatch):
 def test_licence_notices(spark):
     ordinary = [text(12) for _ in range(300)]
     model = licenses.train(ordinary)
-    assert all(any(t in n.lower() for t in licenses.KEY_TERMS) for ns in licenses.NOTICES.values() for n in ns if "license" in n.lower())
-    cases = {"Released under the MIT License.": "mit", "x\nLicensed under CC BY-NC 4.0.": "cc-by-nc", "A driving license is needed.": None, "": None, None: None}
+    for known in (licenses.word_groups(n) & set(model.weights) for ns in licenses.NOTICES.values() for n in ns):
+        without = [g for g in known if not set(g.split()) & set(model.cues)]
+        assert len(without) < licenses.CONFIRM_SHARE * len(known)
+    cases = {
+        "Published under CC BY 4.0.": "cc-by", "Available under CC BY-SA 4.0.": "cc-by-sa",
+        "Released under the MIT License.": "mit", "x\nLicensed under CC BY-NC 4.0.": "cc-by-nc", "A driving license is needed.": None, "": None, None: None,
+    }
     out = licenses.scan_licences(spark.createDataFrame([(t,) for t in cases], "text string"), model)
     assert {r.text: r.licences[0].family if r.licences else None for r in out.collect()} == cases
