@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import answers as AN
 from basketlens.operators import routing as RT
 from basketlens.operators import sqlcheck as S
+from basketlens.operators.bm25 import Bm25Index
 from basketlens.plans.documents import materialised_index, retrieve_for_questions
 from basketlens.plans.questions import QUESTIONS_LOAD_SQL
 from basketlens.sources.questions import load_questions
@@ -40,12 +41,22 @@ def confidence_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class AnswerInputs:
-    """The shared pieces of the answer jobs for one run."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, job: str):
+    """The shared pieces of the answer jobs for one run: for all questions of the log, or for those given.
+
+    ``index`` holds the chunks and their index when they are built already.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        job: str,
+        questions: DataFrame | None = None,
+        index: tuple[DataFrame, Bm25Index] | None = None,
+    ):
         # Each piece feeds several joins below: written once, read back.
         run = RunFolder(spark, job)
-        self.questions = spread_small_scan(run.write_read("questions", load_questions(spark, data_dir)), "question_id")
+        self.questions = spread_small_scan(run.write_read("questions", questions or load_questions(spark, data_dir)), "question_id")
         self.replies = read_table(spark, data_dir, "model_replies")
         attempts = read_table(spark, data_dir, "sql_attempts")
         self.plan = run.write_read("plan", RT.route_plan(RT.normalised_routes(self.questions, self.replies)))
@@ -53,7 +64,7 @@ class AnswerInputs:
         self.tables = S.tables_read(attempts)
         self.typed = run.write_read("typed", AN.typed_replies(self.questions, self.replies))
         # Only questions routed to documents cite chunks: retrieve for those.
-        chunks, index = materialised_index(spark, data_dir, job)
+        chunks, index = index or materialised_index(spark, data_dir, job)
         needs_docs = self.questions.join(self.plan.where(F.col("needs_docs")).select("question_id"), "question_id", "left_semi")
         self.retrieved = retrieve_for_questions(needs_docs, chunks, index)
 
