@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import read, stored, words
@@ -211,6 +211,23 @@ def link_copies(docs: DataFrame) -> DataFrame:
     Words are compared in lower case.  Texts without a word link to
     nothing: their class is their own doc_id.
     """
+    return _linked(docs).drop("_class")
+
+
+def first_copies(docs: DataFrame) -> DataFrame:
+    """One row of each class of near copies: that of its smallest doc_id.
+
+    Rows that repeat this doc_id, delivered twice or with a slightly changed text, go as well.
+    """
+    first = _linked(docs).where("doc_id <=> class_id")
+    # Rows without a class have no copy, so only the others are shuffled.
+    same = Window.partitionBy("_class").orderBy(F.md5("text"))
+    shared = first.where("_class IS NOT NULL").withColumn("_row", F.row_number().over(same)).where("_row = 1").drop("_row")
+    return first.where("_class IS NULL").unionByName(shared).select(*docs.columns)
+
+
+def _linked(docs: DataFrame) -> DataFrame:
+    """What ``link_copies`` returns, and ``_class``, which rows of one class share; NULL where there is no other row."""
     docs = docs.drop("class_id", "n_links", "n_copies")
     key = F.unhex(F.md5(F.col("text"))).alias("text_key")
     hashes = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes")
@@ -272,12 +289,15 @@ def link_copies(docs: DataFrame) -> DataFrame:
     linked = stored(linked.withColumn("label", F.coalesce("label", "id")), "near_copy_linked")
     classes = linked.groupBy("label").agg(F.min("first_doc").alias("class_id"))
     linked = linked.join(classes, "label").select(
-        F.col("text_key").alias("_key"), "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies"
+        F.col("text_key").alias("_key"), "label", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies"
     )
     out = docs.withColumn("_text_key", F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), key))
     out = out.join(small_side(linked), F.col("_text_key") == F.col("_key"), "left")
+    # Texts without a word are copies only of rows with the same doc_id.
+    blank = F.concat_ws("|", F.lit("blank"), F.col("doc_id").cast("string"), F.md5("text"))
     return out.select(
         *docs.columns,
+        F.coalesce(F.col("label").cast("string"), F.when(F.col("_text_key").isNull(), blank)).alias("_class"),
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("n_copies"),

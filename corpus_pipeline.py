@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.llm.bpe import encode_documents
 from basketlens.llm.common import read, stored
 from basketlens.llm.mixing import mixed_documents
-from basketlens.llm.near_copies import link_copies
+from basketlens.llm.near_copies import first_copies
 from basketlens.llm.quality_rules import fit_rules, keep_good
 from basketlens.llm.repeats import remove_repeats
 
@@ -26,8 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of each class of near copies."""
-    linked = link_copies(docs)
-    return linked.where("doc_id <=> class_id").select(*docs.columns)
+    return first_copies(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,15 @@ def test_near_copies(spark, docs):
     assert near_copies.link_copies(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_class(spark):
+    # Made up: a row delivered twice, the same doc_id with a near copy and with another text, and empty texts.
+    other = text(40)
+    rows = [(1, BASE), (1, BASE), (1, BASE + " more"), (2, BASE), (1, other), (3, ""), (3, ""), (4, ""), (5, PASSAGE)]
+    got = near_copies.first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id, "base" if r.text.startswith(BASE) else r.text) for r in got)
+    assert kept == sorted([(1, "base"), (1, other), (3, ""), (4, ""), (5, PASSAGE)])
+
+
 def test_repeats_equal_brute_force(spark, docs):
     seen, expected = set(), {}
     for doc_id, t, *_ in ROWS:
