@@ -61,3 +61,19 @@ def discard(df: DataFrame) -> None:
     jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(df.stored_at)
     path.getFileSystem(conf).delete(path, True)
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` as new columns of ``df``: one that is taken, in any case, gets ``_`` appended until it is free."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
+def schema_of(df: DataFrame) -> str:
+    """The columns of ``df`` as a schema text, to which those that a function adds can be appended."""
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema.fields)
