@@ -16,11 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.common import discard, read, stored
-from basketlens.sources.tables import small_side
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -172,6 +171,16 @@ def _kept(text: bytes, spans) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~inside].tobytes(), int(np.count_nonzero(np.diff(inside.astype(np.int8), prepend=0) == 1))
 
 
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    """Per document its removed stretches as ``_spans``; spans that touch are one."""
+    before = Window.partitionBy("doc", "key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.col("start") > F.coalesce(F.max("end").over(before), F.lit(-1))
+    upto = Window.partitionBy("doc", "key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
+    spans = spans.withColumn("fresh", fresh.cast("int")).withColumn("stretch", F.sum("fresh").over(upto))
+    stretches = spans.groupBy("doc", "key", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return stretches.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+
+
 def _with_spans(docs: DataFrame) -> DataFrame:
     docs = docs.withColumns(
         {
@@ -181,8 +190,8 @@ def _with_spans(docs: DataFrame) -> DataFrame:
         }
     )
     spans = repeated_spans(docs.select(F.col("_doc").alias("doc"), F.col("_key").alias("key"), "text"))
-    spans = spans.groupBy("doc", "key").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    spans = small_side(stored(spans, "repeat_spans"))
+    # A row can hold many spans: its table is far larger than its files, too large to send to every task.
+    spans = stored(_merged_spans(spans), "repeat_spans").hint("merge")
     return docs.join(spans, (F.col("_doc") == F.col("doc")) & (F.col("_key") == F.col("key")), "left").drop("doc", "key", "_doc", "_key")
 
 
