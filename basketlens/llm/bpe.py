@@ -23,7 +23,7 @@ import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.llm.common import read
+from basketlens.llm.common import bound_batches, read
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -169,6 +169,7 @@ def with_encoding(docs: DataFrame, tokenizer_file: str, columns: str, describe:
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file, some megabytes
+    bound_batches(docs)
     names = [c.split()[0] for c in columns.split(",")]
     docs = docs.drop(*names)
     kept = docs.columns

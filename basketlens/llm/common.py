@@ -21,6 +21,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(df: DataFrame) -> None:
+    """Have Spark hand texts to Python workers in pieces of some megabytes, unless the session sets a size itself."""
+    name, conf = "spark.sql.execution.arrow.maxBytesPerBatch", df.sparkSession.conf
+    if name not in conf.getAll:
+        conf.set(name, "4m")
+
+
 def words(text: Column) -> Column:
     """Array of the words of ``text`` in order; empty for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")

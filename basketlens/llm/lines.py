@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import SPACE_CHARS, discard, free_names, read, schema_of, stored
+from basketlens.llm.common import SPACE_CHARS, bound_batches, discard, free_names, read, schema_of, stored
 from basketlens.session import output_dir
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
@@ -134,6 +134,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     smallest.  Other columns come back unchanged; if one is called
     ``n_lines`` or ``n_dropped``, the new column gets ``_`` appended to its name.
     """
+    bound_batches(docs)
     names, columns = free_names(docs, "n_lines", "n_dropped"), docs.columns
     docs = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))))
     bounds = docs.approxQuantile("_doc", [k / BATCHES for k in range(1, BATCHES)], 0.01)

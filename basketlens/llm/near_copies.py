@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import read, stored, words
+from basketlens.llm.common import bound_batches, read, stored, words
 from basketlens.sources.tables import small_side
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
@@ -228,6 +228,7 @@ def first_copies(docs: DataFrame) -> DataFrame:
 
 def _linked(docs: DataFrame) -> DataFrame:
     """What ``link_copies`` returns, and ``_class``, which rows of one class share; NULL where there is no other row."""
+    bound_batches(docs)
     docs = docs.drop("class_id", "n_links", "n_copies")
     key = F.unhex(F.md5(F.col("text"))).alias("text_key")
     hashes = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes")

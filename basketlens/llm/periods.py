@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import free_names, schema_of
+from basketlens.llm.common import bound_batches, free_names, schema_of
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -192,6 +192,7 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     columns come back unchanged; if one is called ``runs`` or ``collapsed``,
     the new column gets ``_`` appended to its name.
     """
+    bound_batches(docs)
     names = free_names(docs, "runs", "collapsed")
     kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "length", "period")]))
 

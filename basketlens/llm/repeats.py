@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import discard, read, stored
+from basketlens.llm.common import bound_batches, discard, read, stored
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -205,6 +205,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     alike.  A character that loses some of its bytes goes whole from ``text``,
     while ``kept_sha256`` covers exactly the kept bytes.
     """
+    bound_batches(docs)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
     marked = _with_spans(docs)
     names = [*docs.columns, "n_bytes", "n_removed", "n_spans", "kept_sha256"]
