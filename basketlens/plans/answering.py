@@ -9,6 +9,9 @@ from basketlens.operators import answers as AN
 from basketlens.operators import routing as RT
 from basketlens.operators import sqlcheck as S
 from basketlens.operators.bm25 import Bm25Index
+from basketlens.operators.repair import fewshot_demos
+from basketlens.operators.statements import answer_accuracy as accuracy_of_answers
+from basketlens.operators.statements import execution_accuracy, sales_session
 from basketlens.plans.documents import materialised_index, retrieve_for_questions
 from basketlens.plans.questions import QUESTIONS_LOAD_SQL
 from basketlens.sources.questions import load_questions
@@ -128,11 +131,17 @@ def repair_loop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fewshot_demo_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Few-shot (question, SQL) pairs from labelled questions whose generated
-    SQL passes the metric."""
-    from basketlens.operators.repair import fewshot_demos
+    SQL returns the expected result."""
+    labels, questions = read_table(spark, data_dir, "eval_labels"), load_questions(spark, data_dir)
+    selected = S.select_attempts(read_table(spark, data_dir, "sql_attempts"))
+    accuracy = execution_accuracy(labels, selected, sales_session(spark, data_dir))
+    return fewshot_demos(labels, accuracy, selected, questions)
 
-    attempts = S.checked(read_table(spark, data_dir, "sql_attempts"))
-    return fewshot_demos(read_table(spark, data_dir, "eval_labels"), attempts, load_questions(spark, data_dir))
+
+def answer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the final answer of each labelled question says what its expected SQL returns."""
+    answers = load_questions(spark, data_dir).select("question_id").join(answer_format(spark, data_dir), "question_id", "left")
+    return accuracy_of_answers(read_table(spark, data_dir, "eval_labels"), answers, sales_session(spark, data_dir))
 
 
 ANSWER_REUSE_PLAN_SQL = rf"""

@@ -10,6 +10,7 @@ from pyspark.sql.types import TimestampNTZType
 SERVICE_TABLES = (
     "categories",
     "products",
+    "product_costs",
     "customer_accounts",
     "order_headers",
     "order_details",
