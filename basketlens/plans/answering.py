@@ -14,6 +14,7 @@ from basketlens.operators.statements import answer_accuracy as accuracy_of_answe
 from basketlens.operators.statements import execution_accuracy, sales_session
 from basketlens.plans.documents import materialised_index, retrieve_for_questions
 from basketlens.plans.questions import QUESTIONS_LOAD_SQL
+from basketlens.sources import kb
 from basketlens.sources.questions import load_questions
 from basketlens.sources.store import RunFolder
 from basketlens.sources.tables import read_table, spread_small_scan
@@ -84,6 +85,12 @@ def citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return AnswerInputs(spark, data_dir, "citations").citations()
 
 
+def answer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to write again, because a file they rest on has changed since."""
+    inputs = AnswerInputs(spark, data_dir, "answer_freshness")
+    return AN.freshness(inputs.plan, inputs.replies, inputs.retrieved, kb.load_corpus(spark, data_dir))
+
+
 def output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-field output row of every question; also written as JSON lines."""
     run = RunFolder(spark, "output_rows")

@@ -45,8 +45,8 @@ def one_object(raw: Column) -> Column:
     return F.when(strip_ws(raw).startswith("{") & alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
-def parsed_lines(log: DataFrame) -> DataFrame:
-    """Non-blank lines with their parse result: accepted fields or a reason."""
+def parsed_lines(log: DataFrame, *keep: str) -> DataFrame:
+    """Non-blank lines with their parse result, accepted fields or a reason, and the columns to ``keep``."""
     lines = log.where(~is_blank(F.col("raw")))
     v = one_object(F.col("raw"))
     qid = _string_field(v, "id")
@@ -65,6 +65,7 @@ def parsed_lines(log: DataFrame) -> DataFrame:
         question.alias("question"),
         hint.alias("format_hint"),
         reason.alias("reason"),
+        *keep,
     )
 
 
