@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,28 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return found
 
 
+def keeps_columns(*used: str) -> Callable:
+    """For functions from documents to documents: columns other than ``used`` come back unchanged.
+
+    Inside the function they have names that clash with nothing.  A new column
+    whose name an input column has gets ``_`` appended.
+    """
+
+    def wrap(function: Callable) -> Callable:
+        @wraps(function)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            inside = [c if c in used else f"_input_{k}" for k, c in enumerate(docs.columns)]
+            outside = dict(zip(inside, docs.columns))
+            out = function(docs.toDF(*inside), *args, **kwargs)
+            new = [c for c in out.columns if c not in outside]
+            outside |= zip(new, free_names(docs, *new))
+            return out.toDF(*[outside[c] for c in out.columns])
+
+        return run
+
+    return wrap
+
+
 def schema_of(df: DataFrame) -> str:
     """The columns of ``df`` as a schema text, to which those that a function adds can be appended."""
     return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema.fields)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import SPACE, WORD, read, stored
+from basketlens.llm.common import SPACE, WORD, keeps_columns, read, stored
 from basketlens.sources.tables import small_side
 
 #: Weights of the sources in code-point order, repeating.
@@ -104,6 +104,7 @@ def source_cuts(docs: DataFrame) -> DataFrame:
     )
 
 
+@keeps_columns("doc_id", "text", "source")
 def take_words(docs: DataFrame) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``taken`` (words taken, repeats counted).
 
@@ -128,6 +129,7 @@ def first_words(text: Column, n: Column) -> Column:
     return F.call_function("regexp_extract", text, pattern, F.lit(0))
 
 
+@keeps_columns("doc_id", "text", "source", "n_chars")
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mixture itself: every document as often as it is taken.
 

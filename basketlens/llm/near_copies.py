@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import bound_batches, read, stored, words
+from basketlens.llm.common import bound_batches, keeps_columns, read, stored, words
 from basketlens.sources.tables import small_side
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
@@ -202,6 +202,7 @@ def _shelved(members: DataFrame, rows: int) -> DataFrame:
     return members.withColumn("shelf", shelf)
 
 
+@keeps_columns("doc_id", "text")
 def link_copies(docs: DataFrame) -> DataFrame:
     """Add ``class_id``, ``n_links`` and ``n_copies`` to documents (``doc_id``, ``text``).
 
@@ -214,6 +215,7 @@ def link_copies(docs: DataFrame) -> DataFrame:
     return _linked(docs).drop("_class")
 
 
+@keeps_columns("doc_id", "text")
 def first_copies(docs: DataFrame) -> DataFrame:
     """One row of each class of near copies: that of its smallest doc_id.
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import WORD, read, words
+from basketlens.llm.common import WORD, keeps_columns, read, words
 
 WINDOW_WORDS = 8
 SYMBOL = "[#*$%&|<>]"
@@ -199,6 +199,7 @@ def rejected(rules: list[list[Condition]]) -> Column:
     return out
 
 
+@keeps_columns("doc_id", "text")
 def judge(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
     """Statistics of every document, ``base_failed``, the first rule met and ``kept``.
 
@@ -211,6 +212,7 @@ def judge(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
     return out.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+@keeps_columns("doc_id", "text")
 def keep_good(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
     """The documents that ``judge`` keeps, unchanged.
 

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import bound_batches, discard, read, stored
+from basketlens.llm.common import bound_batches, discard, keeps_columns, read, stored
 
 # Functions travel to Python workers by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -195,6 +195,7 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     return docs.join(spans, (F.col("_doc") == F.col("doc")) & (F.col("_key") == F.col("key")), "left").drop("doc", "key", "_doc", "_key")
 
 
+@keeps_columns("doc_id", "text")
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut repeated passages out of ``text``, and add ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 

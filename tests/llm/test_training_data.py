@@ -36,7 +36,10 @@ def docs(spark):
 
 
 def test_near_copies(spark, docs):
-    got = {r.doc_id: (r.class_id, r.n_links, r.n_copies) for r in near_copies.link_copies(docs).collect()}
+    # The documents have a column n_links of their own, which stays as it is.
+    linked = near_copies.link_copies(docs).collect()
+    assert {r.doc_id: r.n_links for r in linked} == {doc_id: own for doc_id, _, _, own in ROWS}
+    got = {r.doc_id: (r.class_id, r.n_links_, r.n_copies) for r in linked}
     assert got[1] == got[2] == (1, 2, 2) and got[3] == (1, 2, 1)
     assert all(got[k] == (k, 0, 1) for k in range(4, 13))
     assert near_copies.link_copies(docs.limit(0)).count() == 0
