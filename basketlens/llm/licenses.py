@@ -270,9 +270,12 @@ def _grouped(w: Column) -> Column:
 
 def ordinary_paragraphs(docs: DataFrame, rows: int = FIT_PARAGRAPHS) -> list[str]:
     """At most ``rows`` paragraphs of the corpus that hold no notice, the same on every run."""
-    line = F.explode(F.slice(F.split("text", "\n"), 1, 3)).alias("line")
-    picked = docs.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id", "text")).limit(rows).select(line)
-    lines = [r.line for r in picked.where(F.length("line").between(1, 5_000)).collect()]
+    # Only hashes are sorted; the texts of the chosen documents are read afterwards.
+    docs = docs.where("text IS NOT NULL").select("text", F.xxhash64("doc_id", "text").alias("pick"))
+    picks = [r.pick for r in docs.select("pick").orderBy("pick").limit(rows).collect()]
+    short = F.filter(F.slice(F.split("text", "\n"), 1, 3), lambda line: F.length(line).between(1, 5_000))
+    picked = docs.where(F.col("pick").isin(picks)).select("pick", short.alias("lines"))
+    lines = [line for r in picked.dropDuplicates(["pick"]).orderBy("pick").collect() for line in r.lines]
     notices = [word_groups(n) for ns in NOTICES.values() for n in ns]
 
     def is_ordinary(groups: set[str]) -> bool:

@@ -34,6 +34,8 @@ DICTIONARY_FRAME, ZSTD_FRAME = 0x184D2A5D, b"\x28\xb5\x2f\xfd"
 SAMPLE_PAGES, DICTIONARY_BYTES = 300, 32_768
 #: Compressed bytes after which a new archive is begun.
 ARCHIVE_BYTES = 32_000_000
+#: Tasks that read archives, at most; below that every archive has one of its own.
+READ_TASKS = 20_000
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -44,13 +46,17 @@ def payload_digest(payload: bytes) -> str:
 
 def _filesystem(path: str):
     """File system and path of a folder; one without a scheme is on a mounted disk."""
+    path = re.sub(r"^s3[an]:", "s3:", path)  # Hadoop's names for the same store
     return pyarrow.fs.FileSystem.from_uri(path if re.match(r"\w+:", path) else f"file://{path}")
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from at most ``SAMPLE_PAGES`` pages; b'' when they are too few to train one."""
-    sample = pages.where("html <> ''").orderBy(F.xxhash64("page_id", "html")).limit(SAMPLE_PAGES)
-    texts = [r.html.encode() for r in sample.select(F.substring("html", 1, 100_000).alias("html")).collect()]
+    # Only hashes are sorted; the texts of the chosen pages are read afterwards.
+    pages = pages.where("html <> ''").select("html", F.xxhash64("page_id", "html").alias("pick"))
+    picks = [r.pick for r in pages.select("pick").orderBy("pick").limit(SAMPLE_PAGES).collect()]
+    sample = pages.where(F.col("pick").isin(picks)).select("pick", F.substring("html", 1, 100_000).alias("html"))
+    texts = [r.html.encode() for r in sample.dropDuplicates(["pick"]).orderBy("pick").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except zstandard.ZstdError:
@@ -191,7 +197,8 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                     yield pd.DataFrame([r[: len(columns)] for r in rows], columns=columns, dtype=object)
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
-    files = archives.repartition(F.col("archive"))
+    # The paths are few bytes but stand for large files, so their number sets the number of tasks.
+    files = archives.repartition(min(max(archives.count(), 1), READ_TASKS))
     return files.mapInPandas(load, schema + ", payload binary" * with_payload)
 
 
