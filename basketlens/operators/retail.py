@@ -253,3 +253,19 @@ def current_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.dropDuplicates(["customer_id"]).select(
         "customer_id", strip_ws(F.col("company_name")).alias("company_name"), "contact_name", "country", "created_at"
     )
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers order again, by the month of their first order and the months since.
+
+    ``orders`` has ``customer_id`` and ``order_ts``; undated orders are left out.
+    """
+    months = orders.where("order_ts IS NOT NULL").groupBy("customer_id").agg(F.collect_set(F.trunc("order_ts", "month")).alias("months"))
+    first = F.array_min("months").alias("first_month")
+    later = months.select(first, F.explode("months").alias("month"))
+    since = 12 * (F.year("month") - F.year("first_month")) + F.month("month") - F.month("first_month")
+    active = later.groupBy("first_month", since.alias("months_later")).agg(F.count("*").alias("active"))
+    # At most one row per pair of months is left, and everyone is active in their first month.
+    customers = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("first_month"))
+    out = active.withColumn("customers", customers)
+    return out.select("first_month", "months_later", "customers", "active", (F.col("active") / F.col("customers")).alias("retention"))

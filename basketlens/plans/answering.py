@@ -9,6 +9,7 @@ from basketlens.operators import answers as AN
 from basketlens.operators import routing as RT
 from basketlens.operators import sqlcheck as S
 from basketlens.operators.bm25 import Bm25Index
+from basketlens.operators.grounding import grounding, stated_figures
 from basketlens.operators.repair import fewshot_demos
 from basketlens.operators.statements import answer_accuracy as accuracy_of_answers
 from basketlens.operators.statements import execution_accuracy, sales_session
@@ -91,6 +92,21 @@ def answer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return AN.freshness(inputs.plan, inputs.replies, inputs.retrieved, kb.load_corpus(spark, data_dir))
 
 
+def answer_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures in answers to document questions that none of the retrieved passages contains."""
+    run = RunFolder(spark, "answer_grounding")
+    questions = run.write_read("questions", load_questions(spark, data_dir))
+    replies = read_table(spark, data_dir, "model_replies")
+    from_documents = RT.normalised_routes(questions, replies).where("route = 'rag'").select("question_id")
+    stated = stated_figures(RT.last_replies(replies).join(from_documents, "question_id", "left_semi"))
+    stated = run.write_read("stated", stated)
+    chunks, index = materialised_index(spark, data_dir, "answer_grounding")
+    # Only answers with figures need their passages.
+    asked = questions.join(stated.select("question_id"), "question_id", "left_semi")
+    retrieved = run.write_read("retrieved", retrieve_for_questions(asked, chunks, index))
+    return grounding(stated, retrieved, chunks)
+
+
 def output_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-field output row of every question; also written as JSON lines."""
     run = RunFolder(spark, "output_rows")

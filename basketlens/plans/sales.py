@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import cubes, retail
-from basketlens.operators.constraints import campaigns
+from basketlens.operators.constraints import campaigns, name_hits
 from basketlens.plans.questions import CAMPAIGN_SECTIONS_CTE
 from basketlens.plans.retail import SALES_BASIS_SQL
 from basketlens.sources import kb
 from basketlens.sources.keyed import KeyedTable
 from basketlens.sources.profile import schema_profile as profile_tables
-from basketlens.sources.sales import HEADER_COLUMNS, SALES_COLUMNS, load_sales, sales_lines
+from basketlens.sources.sales import HEADER_COLUMNS, SALES_COLUMNS, current_headers, load_sales, order_time, sales_lines
 from basketlens.sources.store import RunFolder
 from basketlens.sources.tables import read_table
 
@@ -102,6 +102,22 @@ def campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return cubes.campaign_kpis(calendar, load_sales(spark, data_dir), read_table(spark, data_dir, "categories"))
 
 
+def campaign_featured_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the categories that a promotion features sold more than on the same dates a year earlier."""
+    run = RunFolder(spark, "campaign_featured_lift")
+    calendar = run.write_read("calendar", campaigns(kb.load_corpus(spark, data_dir)).where("notes IS NOT NULL"))
+    categories = read_table(spark, data_dir, "categories")
+    texts = calendar.select("notes", F.col("notes").alias("text")).distinct()
+    mentions = name_hits(texts, "notes", "text", categories.select("category_name").distinct(), "category_name")
+    return cubes.featured_lift(calendar, mentions, load_sales(spark, data_dir), categories)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the customers won in a month who order again in each later month."""
+    orders = current_headers(read_table(spark, data_dir, "order_headers"))
+    return retail.customer_retention(orders.select("customer_id", order_time(F.col("order_date")).alias("order_ts")))
+
+
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns, types and row counts of every input table."""
     return profile_tables(spark, data_dir)
@@ -187,3 +203,30 @@ SELECT c.name, c.start_date, c.end_date, round(t.rev, 2)::DOUBLE AS revenue, coa
        CASE WHEN coalesce(t.orders, 0) > 0 THEN round(t.rev::DOUBLE / t.orders, 2) END AS aov, top.top_category
 FROM c LEFT JOIN t USING (name, start_date, end_date) LEFT JOIN top USING (name, start_date, end_date)
 """
+
+#: Sales of featured categories per campaign, and a year before.
+CAMPAIGN_FEATURED_LIFT_SQL = SALES_BASIS_SQL + f""",
+{CAMPAIGN_SECTIONS_CTE},
+f AS (SELECT DISTINCT name, start_date, end_date, category_name FROM cal JOIN categories ON contains(lower(notes), lower(category_name))
+      WHERE start_date IS NOT NULL AND end_date IS NOT NULL),
+r AS (SELECT category_name, order_ts, rev FROM s JOIN categories USING (category_id)),
+v AS (SELECT f.*,
+        (SELECT round(sum(rev), 2)::DOUBLE FROM r WHERE r.category_name = f.category_name AND order_ts BETWEEN start_date AND end_date) AS revenue,
+        (SELECT round(sum(rev), 2)::DOUBLE FROM r WHERE r.category_name = f.category_name
+         AND order_ts BETWEEN start_date - INTERVAL 1 YEAR AND end_date - INTERVAL 1 YEAR) AS revenue_year_before
+      FROM f)
+SELECT *, revenue / nullif(revenue_year_before, 0) - 1 AS lift FROM v
+"""
+
+#: Customers by month of their first order who order in a later month.
+CUSTOMER_RETENTION_SQL = """
+WITH h AS (SELECT customer_id, trim(order_date) AS d FROM order_headers
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1),
+m AS (SELECT DISTINCT customer_id,
+        date_trunc('month', coalesce(try_strptime(d, '%Y-%m-%d %H:%M:%S'), try_strptime(d, '%Y-%m-%d')))::DATE AS month FROM h),
+f AS (SELECT customer_id, min(month) AS first_month FROM m GROUP BY 1),
+n AS (SELECT first_month, count(*) AS customers FROM f WHERE first_month IS NOT NULL GROUP BY 1)
+SELECT first_month, date_diff('month', first_month, month)::INT AS months_later, any_value(customers) AS customers,
+       count(*) AS active, count(*) / any_value(customers) AS retention
+FROM m JOIN f USING (customer_id) JOIN n USING (first_month) WHERE month IS NOT NULL GROUP BY first_month, month
+"""
