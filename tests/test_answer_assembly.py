@@ -3,6 +3,8 @@
 import datetime
 
 from basketlens.operators import answers as AN
+from basketlens.operators.sqlcheck import select_attempts
+from basketlens.sources.tables import read_table
 
 
 def day(n):
@@ -42,3 +44,9 @@ def test_batch_summary(spark):
     rows = spark.createDataFrame([("q1", "5"), ("q2", None), ("q3", "null"), ("q4", '""'), ("q5", None), ("q6", "x")], "question_id string, final_answer string")
     assert tuple(AN.batch_summary(rows).first()) == (6, 4, 66)
     assert tuple(AN.batch_summary(rows.limit(0)).first()) == (0, 0, 0)
+
+
+def test_attempts_are_shuffled_once(spark, odd):
+    chosen = select_attempts(read_table(spark, odd, "sql_attempts"))
+    assert chosen._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert chosen.count() == chosen.select("question_id").distinct().count()
