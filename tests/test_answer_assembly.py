@@ -4,7 +4,6 @@ import datetime
 
 from basketlens.operators import answers as AN
 from basketlens.operators.sqlcheck import select_attempts
-from basketlens.sources.tables import read_table
 
 
 def day(n):
@@ -46,7 +45,11 @@ def test_batch_summary(spark):
     assert tuple(AN.batch_summary(rows.limit(0)).first()) == (0, 0, 0)
 
 
-def test_attempts_are_shuffled_once(spark, odd):
-    chosen = select_attempts(read_table(spark, odd, "sql_attempts"))
+def test_attempts_are_shuffled_once(spark):
+    # Made-up attempts; the second is logged twice.
+    rows = [(1, "q1", 1, "SELEC 1"), (2, "q1", 2, "SELECT 1 FROM products"), (2, "q1", 2, "SELECT 1 FROM products"), (3, "q2", 1, "nothing")]
+    rows = [(i, q, None, None, n, sql, day(n)) for i, q, n, sql in rows]
+    columns = "attempt_id bigint, question_id string, run_id string, phase string, attempt int, raw_sql string, generated_at timestamp"
+    chosen = select_attempts(spark.createDataFrame(rows, columns))
     assert chosen._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-    assert chosen.count() == chosen.select("question_id").distinct().count()
+    assert sorted((r.question_id, r.attempt_id, r.attempts) for r in chosen.collect()) == [("q1", 2, 2), ("q2", 3, 1)]
